@@ -117,15 +117,22 @@ def trunc_toward_zero(x: ColumnOrName) -> Column:
     return F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))
 
 
-def floor_div(a: ColumnOrName, b: int) -> Column:
-    """Exact floor division of a long by a positive integer."""
-    return F.floor(_col(a).cast("decimal(38,0)") / F.lit(Decimal(b))).cast("long")
+def floor_div(a: ColumnOrName, b: ColumnOrName | int) -> Column:
+    """Exact floor division of whole numbers by a positive divisor; null otherwise.
+
+    Subtracting the non-negative remainder first makes the division exact, so
+    no rounding of a decimal or double quotient can move the result.
+    """
+    a = _col(a)
+    b = F.lit(b) if isinstance(b, int) else _col(b)
+    exact = (a - F.pmod(a, b)).cast("decimal(38,0)") / b.cast("decimal(38,0)")
+    return F.when(b > 0, exact.cast("long"))
 
 
 def floor_shares(budget: ColumnOrName, price: ColumnOrName) -> Column:
     """Whole shares a budget buys; null for a zero price."""
     price = _col(price)
-    return F.when(price != 0, F.floor(_col(budget) / price).cast("long"))
+    return F.when(price > 0, F.floor(_col(budget) / price).cast("long"))
 
 
 def round_amount(x: ColumnOrName, rule: str) -> Column:
