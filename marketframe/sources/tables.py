@@ -29,11 +29,15 @@ def read_ticks(spark: SparkSession, tables_dir: str, streaming: bool = False,
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table as a stream; new files become new micro-batches."""
+    """Read a landed table as a stream; new files become new micro-batches.
+
+    The path is given as a glob so that a table stored as one file and a table
+    stored as a folder of part files are both picked up.
+    """
     reader = spark.readStream.schema(schemas.TABLES[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(tables_dir, name))
+    return reader.load(table_path(tables_dir, name) + "*")
 
 
 # Korean column headers of the exchange's listing download, and the names used here.
