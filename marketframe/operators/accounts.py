@@ -223,9 +223,11 @@ def equal_budget(funds: DataFrame, watchlist: DataFrame) -> DataFrame:
     joined = funds.join(watched_counts(watchlist), "account")
     n = F.col("n_symbols")
     v = F.col("venue")
-    budget = (F.when(v == "coin", coin_budget(F.col("funds"), n))
-              .when(v == "kr", F.bround(F.col("funds") / n, 0))
-              .otherwise(F.bround(F.col("funds") / n, 4)))
+    # Each branch is cast on its own: a CASE over decimals of different scales
+    # takes a common type that can drop the fraction of the four-place branch.
+    budget = (F.when(v == "coin", coin_budget(F.col("funds"), n).cast(DEC))
+              .when(v == "kr", F.bround(F.col("funds") / n, 0).cast(DEC))
+              .otherwise(F.bround(F.col("funds") / n, 4).cast(DEC)))
     return joined.select("account", "venue", "received_at", "n_symbols", budget.cast(DEC).alias("budget"))
 
 
