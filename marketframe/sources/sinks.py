@@ -24,5 +24,12 @@ def replace_table(df: DataFrame, path: str) -> None:
 
 
 def write_journal(signals: DataFrame, path: str, partition_col: str = "session") -> None:
-    """Append decisions to a journal split by session."""
-    signals.write.mode("append").partitionBy(partition_col).parquet(path)
+    """Write decisions to a journal split by session.
+
+    Sessions present in ``signals`` are replaced and all others kept, so a
+    rerun of a day does not repeat its decisions.
+    """
+    (signals.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path))
