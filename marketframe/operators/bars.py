@@ -7,6 +7,8 @@ task before the shuffle; every later window runs over the small bars table.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,27 @@ LEVEL_COLUMNS = ["symbol", "session", "venue", "open", "target", "ma5", "ma10",
 
 
 def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """Ticks with repeated deliveries removed (rows with equal seq are copies)."""
-    return ticks.dropDuplicates(["seq"])
+    """Ticks with repeated deliveries removed.
+
+    A repeated delivery is an exact copy of the whole row, so a plain
+    ``distinct`` removes it. That plans as a hash aggregate with no aggregate
+    buffers, where deduplicating on ``seq`` alone would keep the other columns
+    with ``first`` and force a sort-based aggregate over every tick.
+    """
+    return ticks.distinct()
+
+
+def trade_order(ts: str = "ts", seq: str = "seq") -> Column:
+    """(ts, seq) packed into one decimal that sorts the same way.
+
+    Microseconds since the epoch times 10^20 plus seq shifted to be
+    non-negative (below 2^64 < 10^20) fits decimal(38,0). A scalar ordering
+    key lets ``min_by``/``max_by`` use a hash aggregate; a struct key would
+    force a sort of every tick before the map-side combine.
+    """
+    micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
+    shifted = F.col(seq).cast("decimal(38,0)") + F.lit(Decimal(2 ** 63)).cast("decimal(38,0)")
+    return (micros * F.lit(Decimal(10 ** 20)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
 
 
 def with_session(ticks: DataFrame) -> DataFrame:
@@ -36,7 +57,7 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
     Open and close are the prices of the smallest and largest (ts, seq);
     arrival order plays no part.
     """
-    order = F.struct("ts", "seq")
+    order = trade_order()
     return ticks.groupBy("symbol", "session", "venue").agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.columns import (average_rank, pad_code, snapshot_time,
                                            trunc_toward_zero, unsigned_price)
+from marketframe.operators.bars import trade_order
 
 FACTORS = {"per": "eps", "pbr": "bps", "pcr": "cfps", "psr": "sps"}
 
@@ -68,7 +69,7 @@ def window_prices(quotes: DataFrame, windows: DataFrame) -> DataFrame:
     """
     priced = quote_prices(quotes).where(F.col("price").isNotNull())
     tagged = assign_snapshot(priced, "ts", windows)
-    order = F.struct("ts", "seq")
+    order = trade_order()
     return tagged.groupBy("snapshot", "code").agg(
         F.min_by("price", order).alias("first_price"),
         F.max_by("price", order).alias("last_price"))
