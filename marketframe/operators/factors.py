@@ -27,14 +27,17 @@ def snapshot_windows(snapshots: DataFrame) -> DataFrame:
     """For each snapshot, the time window [start, end) it owns.
 
     ``start`` is the snapshot's own time (its key read as Seoul time) and
-    ``end`` the next snapshot's; the last window has no end. The input holds
-    one row per distinct snapshot, so it is as small as the calendar.
+    ``end`` the next snapshot's; the last window has no end. The snapshot
+    calendar (one entry per snapshot, a few dozen a year) is gathered into
+    one sorted array by a scalar subquery, and each snapshot takes the first
+    start after its own from it, so no pairs of snapshots are formed.
     """
     starts = snapshots.select("snapshot").distinct().select(
         "snapshot", snapshot_time("snapshot").alias("start"))
-    later = starts.select(F.col("start").alias("_later"))
-    return (starts.join(later, F.col("_later") > F.col("start"), "left")
-            .groupBy("snapshot", "start").agg(F.min("_later").alias("end")))
+    calendar = starts.agg(F.array_sort(F.collect_list("start"))).scalar()
+    with_calendar = starts.select("snapshot", "start", calendar.alias("_calendar"))
+    later = F.filter(F.col("_calendar"), lambda t: t > F.col("start"))
+    return with_calendar.select("snapshot", "start", F.array_min(later).alias("end"))
 
 
 def assign_snapshot(df: DataFrame, ts_col: str, windows: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def assign_snapshot(df: DataFrame, ts_col: str, windows: DataFrame) -> DataFrame
     sentinel day. The windows side has a few rows per calendar day, so
     adaptive execution broadcasts it; rows outside every window are dropped.
     """
-    last_start = windows.agg(F.max("start").alias("_last_start"))
+    last_start = windows.agg(F.max("start")).scalar()
     closed = windows.where(F.col("end").isNotNull()).select(
         "snapshot", "start", "end",
         F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("_day"))
@@ -54,11 +57,11 @@ def assign_snapshot(df: DataFrame, ts_col: str, windows: DataFrame) -> DataFrame
         "snapshot", "start", "end", F.lit(OPEN_WINDOW_DAY).alias("_day"))
     pieces = closed.unionByName(open_tail)
     ts = F.col(ts_col)
-    keyed = df.crossJoin(F.broadcast(last_start)).withColumn(
-        "_day", F.when(ts >= F.col("_last_start"), F.lit(OPEN_WINDOW_DAY)).otherwise(F.to_date(ts)))
+    keyed = df.withColumn(
+        "_day", F.when(ts >= last_start, F.lit(OPEN_WINDOW_DAY)).otherwise(F.to_date(ts)))
     joined = keyed.join(pieces, "_day")
     inside = (ts >= F.col("start")) & (F.col("end").isNull() | (ts < F.col("end")))
-    return joined.where(inside).drop("_day", "_last_start", "start", "end")
+    return joined.where(inside).drop("_day", "start", "end")
 
 
 def window_prices(quotes: DataFrame, windows: DataFrame) -> DataFrame:

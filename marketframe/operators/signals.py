@@ -100,16 +100,15 @@ def coin_entry_stop_ticks(ticks: DataFrame) -> DataFrame:
     return flagged.where(F.col("entry") | F.col("stop"))
 
 
-def spread_over_sessions(intervals: DataFrame, last_session: DataFrame) -> DataFrame:
+def spread_over_sessions(intervals: DataFrame, last_session: Column) -> DataFrame:
     """One row per session an interval [valid_from, valid_to) touches.
 
     Sessions are the venue's session dates; an open interval runs to
-    ``last_session`` (a one-row frame with column ``last_session``).
+    ``last_session`` (a date column, typically a scalar subquery).
     """
     start = session_date("valid_from", "venue")
-    end = F.coalesce(session_date("valid_to", "venue"), F.col("last_session"))
-    with_end = intervals.crossJoin(F.broadcast(last_session))
-    return with_end.where(end >= start).select(
+    end = F.coalesce(session_date("valid_to", "venue"), last_session)
+    return intervals.where(end >= start).select(
         *intervals.columns, F.explode(F.sequence(start, end)).alias("session"))
 
 
@@ -125,7 +124,7 @@ def equity_stop_ticks(ticks: DataFrame, positions: DataFrame, watchlist: DataFra
     held = (positions.where(F.col("venue").isin("kr", "us") & (F.col("qty") > 0))
             .join(watched, ["account", "symbol", "venue"], "left_semi"))
     trading = ticks.where(F.col("venue").isin("kr", "us") & (F.col("phase") == "trading"))
-    last_session = trading.agg(F.max("session").alias("last_session"))
+    last_session = trading.agg(F.max("session")).scalar()
     pieces = spread_over_sessions(held, last_session)
     joined = trading.join(pieces, ["symbol", "venue", "session"])
     inside = (F.col("valid_from") <= F.col("ts")) & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
