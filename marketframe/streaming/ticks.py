@@ -26,6 +26,8 @@ from marketframe.sources.tables import read_ticks
 TICK_COLUMNS = ["seq", "symbol", "venue", "ts", "price", "received_at", "session"]
 # How far behind the newest arrival time a repeated delivery may still come.
 DEFAULT_DEDUPE_DELAY = "1 hour"
+# Tasks (and so files per micro-batch) that write one (venue, session) folder.
+DEFAULT_WRITERS_PER_SESSION = 4
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -61,13 +63,22 @@ def deduplicated(stream: DataFrame, delay: str = DEFAULT_DEDUPE_DELAY) -> DataFr
 
 
 def start_tick_ingest(stream: DataFrame, output_path: str, checkpoint_path: str,
-                      available_now: bool = True, delay: str = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
+                      available_now: bool = True, delay: str = DEFAULT_DEDUPE_DELAY,
+                      writers_per_session: int = DEFAULT_WRITERS_PER_SESSION) -> StreamingQuery:
     """Land distinct ticks as Parquet partitioned by venue and session.
 
-    The file sink commits each batch through its metadata log, so a restart
-    from the checkpoint neither loses nor repeats rows.
+    Rows are regrouped by (venue, session) and a hash bucket of ``seq`` before
+    the sink, so each session folder gets at most ``writers_per_session``
+    files per micro-batch while a busy session is still written by that many
+    tasks in parallel. (Left in the deduplication's partitioning, every task
+    would write a small file into nearly every folder.) The file sink commits
+    each batch through its metadata log, so a restart from the checkpoint
+    neither loses nor repeats rows.
     """
-    landed = with_session(deduplicated(stream, delay)).select(*TICK_COLUMNS)
+    bucket = F.pmod(F.xxhash64("seq"), F.lit(writers_per_session))
+    landed = (with_session(deduplicated(stream, delay))
+              .repartition("venue", "session", bucket)
+              .select(*TICK_COLUMNS))
     writer = (landed.writeStream.format("parquet").outputMode("append")
               .partitionBy("venue", "session")
               .option("checkpointLocation", checkpoint_path))
@@ -80,11 +91,16 @@ def read_landed_ticks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def tick_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the ingest stream over the landed tick files and return what it stored."""
+    """Run the ingest stream over the landed tick files and return what it stored.
+
+    This replays a whole stored table, so one micro-batch spans every session;
+    the sessions already give the write its parallelism, and one writer per
+    session folder keeps the file count at one per folder.
+    """
     use_utc(spark)
     base = output_dir or new_output_dir(spark, "tick-ingest")
     query = start_tick_ingest(read_ticks(spark, tables_dir, streaming=True),
-                              f"{base}/ticks", f"{base}/checkpoint")
+                              f"{base}/ticks", f"{base}/checkpoint", writers_per_session=1)
     query.awaitTermination()
     return read_landed_ticks(spark, f"{base}/ticks")
 
