@@ -12,34 +12,47 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import accounts as A
 from marketframe.operators import decisions as D
+from marketframe.operators import signals as S
 from marketframe.plans.accounts import build_watchlist_positions
 from marketframe.plans.levels import build_levels
-from marketframe.plans.signals import build_ticks_with_levels
-from marketframe.session import new_output_dir, use_utc
+from marketframe.plans.signals import TICK_LEVEL_COLUMNS, open_day_ticks
+from marketframe.session import new_output_dir, reuse, use_utc
 from marketframe.sources.sinks import write_journal
 from marketframe.sources.tables import read_table
 
 
-def _inputs(spark: SparkSession, tables_dir: str):
-    responses = read_table(spark, tables_dir, "account_responses")
-    watchlist = read_table(spark, tables_dir, "watchlist")
-    budgets = A.equal_budget(A.balance_funds(responses), watchlist)
-    reports = build_watchlist_positions(spark, tables_dir)
-    return watchlist, budgets, reports
+class DecisionInputs:
+    """The inputs both decision jobs read, built once per job.
+
+    Budgets, reported positions and levels are small (per answer, per
+    answer and watched symbol, per symbol and session) and each is read
+    several times, so they are materialized once in the checkpoint folder.
+    Ticks are labelled with their levels once and shared by every branch.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        responses = read_table(spark, tables_dir, "account_responses")
+        self.watchlist = read_table(spark, tables_dir, "watchlist")
+        self.budgets = reuse(spark, A.equal_budget(A.balance_funds(responses), self.watchlist))
+        self.reports = reuse(spark, build_watchlist_positions(spark, tables_dir))
+        self.levels = reuse(spark, build_levels(spark, tables_dir))
+        labelled = S.session_clock(open_day_ticks(spark, tables_dir).drop("session"))
+        self.ticks = S.attach_levels(labelled, self.levels).select(*TICK_LEVEL_COLUMNS)
 
 
-def build_equity_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    watchlist, budgets, reports = _inputs(spark, tables_dir)
-    ticks = build_ticks_with_levels(spark, tables_dir)
-    events = D.equity_events(D.equity_candidates(ticks, reports), reports, budgets, watchlist)
+def build_equity_decisions(spark: SparkSession, tables_dir: str,
+                           inputs: DecisionInputs | None = None) -> DataFrame:
+    i = inputs or DecisionInputs(spark, tables_dir)
+    events = D.equity_events(D.equity_candidates(i.ticks, i.reports), i.reports, i.budgets, i.watchlist)
     return D.decide(events, "equity")
 
 
-def build_coin_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    watchlist, budgets, reports = _inputs(spark, tables_dir)
-    ticks = build_ticks_with_levels(spark, tables_dir)
-    sessions = D.coin_session_events(build_levels(spark, tables_dir), ticks)
-    events = D.coin_events(D.coin_candidates(ticks, reports), sessions, reports, budgets, watchlist)
+def build_coin_decisions(spark: SparkSession, tables_dir: str,
+                         inputs: DecisionInputs | None = None) -> DataFrame:
+    i = inputs or DecisionInputs(spark, tables_dir)
+    sessions = D.coin_session_events(i.levels, i.ticks)
+    events = D.coin_events(D.coin_candidates(i.ticks, i.reports), sessions, i.reports, i.budgets,
+                           i.watchlist)
     return D.decide(events, "coin")
 
 
@@ -56,7 +69,9 @@ def coin_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_order_intents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decisions = build_equity_decisions(spark, tables_dir).unionByName(build_coin_decisions(spark, tables_dir))
+    inputs = DecisionInputs(spark, tables_dir)
+    decisions = build_equity_decisions(spark, tables_dir, inputs).unionByName(
+        build_coin_decisions(spark, tables_dir, inputs))
     return D.order_intents(decisions)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import factors as FX
 from marketframe.plans.universe import build_universe_from_statements
-from marketframe.session import new_output_dir, use_utc
+from marketframe.session import new_output_dir, reuse, use_utc
 from marketframe.sources.sinks import replace_table
 from marketframe.sources.tables import read_table
 
@@ -20,8 +20,18 @@ RANKING_COLUMNS = ["snapshot", "code", "name", "per", "pbr", "pcr", "psr", "rank
                    "rank_pcr", "rank_psr", "rank_sum", "rank_total"]
 
 
-def refreshed_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    universe = build_universe_from_statements(spark, tables_dir)
+def ranked_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statement-based universe, computed once per job and read back from the checkpoint.
+
+    The ranking reads it several times (rows, snapshot keys and quote
+    windows), and it is bounded by one market's listing per snapshot.
+    """
+    return reuse(spark, build_universe_from_statements(spark, tables_dir))
+
+
+def refreshed_universe(spark: SparkSession, tables_dir: str, universe: DataFrame | None = None) -> DataFrame:
+    if universe is None:
+        universe = ranked_universe(spark, tables_dir)
     return FX.refresh_universe(universe, read_table(spark, tables_dir, "quotes"))
 
 
@@ -38,8 +48,8 @@ def refreshed_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ratios(spark: SparkSession, tables_dir: str, division: str = "real",
-           carry: tuple[str, ...] = ()) -> DataFrame:
-    refreshed = refreshed_universe(spark, tables_dir)
+           carry: tuple[str, ...] = (), universe: DataFrame | None = None) -> DataFrame:
+    refreshed = refreshed_universe(spark, tables_dir, universe)
     return FX.valuation_ratios(refreshed, division, carry).repartition("snapshot")
 
 
@@ -57,9 +67,9 @@ def factor_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_ranking(spark: SparkSession, tables_dir: str, division: str = "real",
-                  carry: tuple[str, ...] = ()) -> DataFrame:
+                  carry: tuple[str, ...] = (), universe: DataFrame | None = None) -> DataFrame:
     """The composite ranking of every snapshot (not stored)."""
-    ranks = FX.factor_ranks(ratios(spark, tables_dir, division, carry), carry)
+    ranks = FX.factor_ranks(ratios(spark, tables_dir, division, carry, universe), carry)
     return FX.composite_ranking(ranks, carry)
 
 

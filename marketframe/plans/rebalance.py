@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketframe.operators import accounts as A
 from marketframe.operators import factors as FX
 from marketframe.operators import portfolio as PF
-from marketframe.plans.ranking import build_ranking
-from marketframe.plans.universe import build_universe_from_statements
+from marketframe.plans.ranking import build_ranking, ranked_universe
 from marketframe.session import new_output_dir, use_utc
 from marketframe.sources.sinks import replace_table
 from marketframe.sources.tables import read_table
@@ -23,9 +22,10 @@ KEYS = ("snapshot", "account", "received_at")
 
 def plan_inputs(spark: SparkSession, tables_dir: str, n: int = 20):
     """Picks with their last quote, and each account's answer and holdings per snapshot."""
-    picks = FX.top_picks(build_ranking(spark, tables_dir, carry=("last_price",)), n,
+    universe = ranked_universe(spark, tables_dir)
+    picks = FX.top_picks(build_ranking(spark, tables_dir, carry=("last_price",), universe=universe), n,
                          carry=("last_price",))
-    windows = FX.snapshot_windows(build_universe_from_statements(spark, tables_dir).select("snapshot"))
+    windows = FX.snapshot_windows(universe.select("snapshot"))
     answers = A.desk_answers(read_table(spark, tables_dir, "account_responses"))
     used = A.with_quota(PF.answers_per_snapshot(answers, windows))
     holdings = A.desk_holdings(used, KEYS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job in this package. Adaptive execution re-plans
 # joins at run time (broadcast when a side turns out small, split skewed
@@ -72,3 +72,16 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the work folder for one job run."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reuse(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialize an intermediate that a job reads several times, once.
+
+    The rows are written to the shared checkpoint folder and the returned
+    frame reads them back with no lineage, so every later use is a scan of
+    the stored rows instead of a recomputation, and a lost executor costs a
+    re-read rather than a rerun of the whole chain. Meant for small,
+    bounded intermediates such as the per-snapshot universe.
+    """
+    work_dir(spark)
+    return df.checkpoint(eager=True)
