@@ -71,18 +71,23 @@ def vendor_symbol(code: ColumnOrName, market: ColumnOrName, vendor: str) -> Colu
     raise ValueError(f"unknown vendor {vendor!r}")
 
 
-def _zone_for(venue: ColumnOrName, zones: dict[str, str]) -> Column:
-    venue = _col(venue)
+def _in_zone(ts: ColumnOrName, venue: ColumnOrName, zones: dict[str, str]) -> Column:
+    """``ts`` (UTC) as wall-clock time in the zone of each row's venue.
+
+    One branch per venue with the zone as a literal, so the zone is resolved
+    once per query instead of once per row; an unknown venue gives null.
+    """
+    ts, venue = _col(ts), _col(venue)
     expr = None
     for name, zone in zones.items():
-        expr = (F.when(venue == name, F.lit(zone)) if expr is None
-                else expr.when(venue == name, F.lit(zone)))
+        branch = F.from_utc_timestamp(ts, zone)
+        expr = F.when(venue == name, branch) if expr is None else expr.when(venue == name, branch)
     return expr
 
 
 def local_time(ts: ColumnOrName, venue: ColumnOrName) -> Column:
     """Wall-clock time at the venue (Seoul for coin and kr, New York for us)."""
-    return F.from_utc_timestamp(_col(ts), _zone_for(venue, CLOCK_ZONE))
+    return _in_zone(ts, venue, CLOCK_ZONE)
 
 
 def local_date(ts: ColumnOrName, venue: ColumnOrName) -> Column:
@@ -97,7 +102,7 @@ def hhmm(ts: ColumnOrName, venue: ColumnOrName) -> Column:
 
 def session_date(ts: ColumnOrName, venue: ColumnOrName) -> Column:
     """Trading session of a trade: the UTC date for coin, the local date for equities."""
-    return F.to_date(F.from_utc_timestamp(_col(ts), _zone_for(venue, SESSION_ZONE)))
+    return F.to_date(_in_zone(ts, venue, SESSION_ZONE))
 
 
 def snapshot_time(snapshot: ColumnOrName) -> Column:
