@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketframe.functions.venues import CLOCK_ZONE, SESSION_ZONE
@@ -154,16 +154,6 @@ def round_amount(x: ColumnOrName, rule: str) -> Column:
     raise ValueError(f"unknown rounding rule {rule!r}")
 
 
-def average_rank(order_col: ColumnOrName, *partition_cols: str) -> Column:
-    """Ascending rank where tied values share the mean of their positions.
-
-    ``rank()`` gives a tie group's first position and a count over the default
-    range frame gives its last one, so both come from one window.
-    """
-    w = Window.partitionBy(*partition_cols).orderBy(_col(order_col).asc())
-    return (F.rank().over(w) + F.count(F.lit(1)).over(w)) / F.lit(2.0)
-
-
 def describe_signal(ts: ColumnOrName, symbol: ColumnOrName, side: ColumnOrName,
                     reason: ColumnOrName) -> Column:
     """A one-line journal message for a decision."""

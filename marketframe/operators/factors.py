@@ -7,9 +7,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import (average_rank, pad_code, snapshot_time,
+from marketframe.functions.columns import (pad_code, snapshot_time,
                                            trunc_toward_zero, unsigned_price)
 from marketframe.operators.bars import trade_order
+from marketframe.operators.ranks import bucketed_rank
 
 FACTORS = {"per": "eps", "pbr": "bps", "pcr": "cfps", "psr": "sps"}
 
@@ -120,7 +121,7 @@ def valuation_ratios(refreshed_universe: DataFrame, division: str = "real",
                                      *[ratio(v).alias(k) for k, v in FACTORS.items()], *carry)
 
 
-def factor_ranks(ratios: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def factor_ranks(ratios: DataFrame, carry: tuple[str, ...] = (), largest_group: int | None = None) -> DataFrame:
     """Average rank of each positive ratio within (snapshot, factor).
 
     Each factor is filtered on its own (null, NaN and non-positive ratios
@@ -128,10 +129,11 @@ def factor_ranks(ratios: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """
     long = ratios.unpivot(["snapshot", "code", "name", *carry], list(FACTORS), "factor", "ratio")
     valid = long.where(F.col("ratio").isNotNull() & ~F.isnan("ratio") & (F.col("ratio") > 0))
-    return valid.withColumn("rank", average_rank("ratio", "snapshot", "factor"))
+    return bucketed_rank(valid, ["snapshot", "factor"], "ratio", "average", "rank",
+                         largest_group=largest_group)
 
 
-def composite_ranking(ranks: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def composite_ranking(ranks: DataFrame, carry: tuple[str, ...] = (), largest_group: int | None = None) -> DataFrame:
     """Stocks ranked on all four factors, their rank sum and its average rank."""
     aggs = []
     for f in FACTORS:
@@ -143,8 +145,8 @@ def composite_ranking(ranks: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
                      F.count(F.lit(1)).alias("_n"), *aggs)
                 .where(F.col("_n") == len(FACTORS)))
     rank_sum = sum(F.col(f"rank_{f}") for f in FACTORS)
-    return (combined.withColumn("rank_sum", rank_sum)
-            .withColumn("rank_total", average_rank("rank_sum", "snapshot"))
+    return (bucketed_rank(combined.withColumn("rank_sum", rank_sum), ["snapshot"], "rank_sum", "average",
+                          "rank_total", largest_group=largest_group)
             .select("snapshot", "code", "name", *FACTORS, *[f"rank_{f}" for f in FACTORS],
                     "rank_sum", "rank_total", *carry))
 

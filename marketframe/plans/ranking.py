@@ -1,9 +1,11 @@
 """Ranking jobs: refreshed prices, valuation ratios, factor ranks and picks.
 
 The universe comes from statements; each snapshot is ranked on its own. The
-ratio rows are hash-partitioned by snapshot once, and every later window and
-aggregate (per factor, per stock, per snapshot) reuses that partitioning, so
-the whole ranking costs a single shuffle.
+universe is computed once per job and read back from the checkpoint folder.
+Factor and composite ranks are exact average ranks computed in parallel
+buckets of each snapshot (see ``operators.ranks``), so no task holds a whole
+snapshot; the top picks use a per-snapshot top-k that keeps only n rows per
+task before its shuffle.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import factors as FX
-from marketframe.plans.universe import build_universe_from_statements
+from marketframe.plans.universe import build_universe_from_statements, largest_listing
 from marketframe.session import new_output_dir, reuse, use_utc
 from marketframe.sources.sinks import replace_table
 from marketframe.sources.tables import read_table
@@ -50,7 +52,7 @@ def refreshed_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ratios(spark: SparkSession, tables_dir: str, division: str = "real",
            carry: tuple[str, ...] = (), universe: DataFrame | None = None) -> DataFrame:
     refreshed = refreshed_universe(spark, tables_dir, universe)
-    return FX.valuation_ratios(refreshed, division, carry).repartition("snapshot")
+    return FX.valuation_ratios(refreshed, division, carry)
 
 
 def valuation_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,15 +64,16 @@ def valuation_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
 def factor_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average rank of each stock's positive ratios, factor by factor."""
     use_utc(spark)
-    return FX.factor_ranks(ratios(spark, tables_dir)).select(
+    return FX.factor_ranks(ratios(spark, tables_dir), largest_group=largest_listing(spark, tables_dir)).select(
         "snapshot", "code", "factor", "ratio", "rank")
 
 
 def build_ranking(spark: SparkSession, tables_dir: str, division: str = "real",
                   carry: tuple[str, ...] = (), universe: DataFrame | None = None) -> DataFrame:
     """The composite ranking of every snapshot (not stored)."""
-    ranks = FX.factor_ranks(ratios(spark, tables_dir, division, carry, universe), carry)
-    return FX.composite_ranking(ranks, carry)
+    bound = largest_listing(spark, tables_dir)
+    ranks = FX.factor_ranks(ratios(spark, tables_dir, division, carry, universe), carry, bound)
+    return FX.composite_ranking(ranks, carry, bound)
 
 
 def composite_ranking(spark: SparkSession, tables_dir: str, output_dir: str | None = None,

@@ -8,6 +8,7 @@ store their result as a history partitioned by snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.functions.columns import pad_code
@@ -21,6 +22,16 @@ def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.listing_clean(read_table(spark, tables_dir, "listings"))
 
 
+def largest_listing(spark: SparkSession, tables_dir: str) -> int:
+    """Rows of the biggest listing download: a bound on any per-snapshot group.
+
+    One count per snapshot over a single column; it decides whether the
+    per-snapshot ranks need splitting into buckets.
+    """
+    counts = read_table(spark, tables_dir, "listings").groupBy("snapshot").count()
+    return counts.agg(F.max("count")).first()[0] or 0
+
+
 def listing_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean listing rows: padded codes, no repeats, no untraded or KONEX stocks."""
     use_utc(spark)
@@ -30,7 +41,8 @@ def listing_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def small_cap_universe(spark: SparkSession, tables_dir: str, fraction: float = 0.2) -> DataFrame:
     """The smallest fifth (plus one) of each snapshot's clean listing by market cap."""
     use_utc(spark)
-    return U.small_cap_universe(clean_listings(spark, tables_dir), fraction)
+    return U.small_cap_universe(clean_listings(spark, tables_dir), fraction,
+                                 largest_listing(spark, tables_dir))
 
 
 def statement_latest_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +66,8 @@ def build_universe_from_statements(spark: SparkSession, tables_dir: str,
     Statements are cut to the universe's stocks before the newest-period
     window, so statements of stocks outside the cut are never shuffled.
     """
-    cut = U.small_cap_universe(clean_listings(spark, tables_dir), fraction)
+    cut = U.small_cap_universe(clean_listings(spark, tables_dir), fraction,
+                                 largest_listing(spark, tables_dir))
     items = U.statement_latest_items(read_table(spark, tables_dir, "statement_cells"), cut)
     return U.per_share_from_statements(cut, items).drop("cut_rank")
 
@@ -86,7 +99,8 @@ def build_universe_from_pages(spark: SparkSession, tables_dir: str, fraction: fl
     Pages are semi-joined to the universe before parsing, so pages of stocks
     outside the cut are never parsed.
     """
-    cut = U.small_cap_universe(clean_listings(spark, tables_dir), fraction)
+    cut = U.small_cap_universe(clean_listings(spark, tables_dir), fraction,
+                                 largest_listing(spark, tables_dir))
     pages = read_table(spark, tables_dir, "indicator_pages")
     pages = pages.withColumn("code", pad_code("code")).join(
         cut.select("snapshot", "code"), ["snapshot", "code"], "left_semi")
