@@ -55,14 +55,18 @@ def use_utc(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Uses the cluster's checkpoint folder when one is set. Only when none is set
-    (a local run) does it create a private temporary folder and register it.
+    Uses the session's checkpoint folder, or the ``spark.checkpoint.dir``
+    setting. Only a local session with neither gets a private temporary
+    folder; a cluster session must name a shared folder, since a folder on one
+    machine's disk is invisible to the executors and lost with it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = sc.getConf().get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables and checkpoints")
             current = tempfile.mkdtemp(prefix="marketframe-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
