@@ -77,3 +77,15 @@ def breakout_levels(spark: SparkSession, tables_dir: str, output_dir: str | None
     build_levels(spark, tables_dir).write.mode("overwrite").partitionBy("session").parquet(path)
     stored = spark.read.schema(build_levels(spark, tables_dir).schema).parquet(path)
     return stored.select(*B.LEVEL_COLUMNS)
+
+
+def vendor_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breakout levels from the vendors' stored daily bars rather than from ticks.
+
+    The same level rules run over the bar table the vendors answered with
+    (the newest answer per session), which is how levels are set when no
+    tick history is kept.
+    """
+    use_utc(spark)
+    bars = B.vendor_bars(read_table(spark, tables_dir, "bar_responses"))
+    return B.breakout_levels(bars)
