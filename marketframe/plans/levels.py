@@ -74,7 +74,9 @@ def breakout_levels(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Build the levels table, store it partitioned by session and read it back."""
     use_utc(spark)
     path = output_dir or new_output_dir(spark, "levels")
-    build_levels(spark, tables_dir).write.mode("overwrite").partitionBy("session").parquet(path)
+    # One writer per session folder: the levels hold one row per symbol and session.
+    (build_levels(spark, tables_dir).repartition("session")
+     .write.mode("overwrite").partitionBy("session").parquet(path))
     stored = spark.read.schema(build_levels(spark, tables_dir).schema).parquet(path)
     return stored.select(*B.LEVEL_COLUMNS)
 

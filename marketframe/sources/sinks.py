@@ -27,9 +27,10 @@ def write_journal(signals: DataFrame, path: str, partition_col: str = "session")
     """Write decisions to a journal split by session.
 
     Sessions present in ``signals`` are replaced and all others kept, so a
-    rerun of a day does not repeat its decisions.
+    rerun of a day does not repeat its decisions. Decisions are few per
+    session, so each session folder is written by one task as one file.
     """
-    (signals.write.mode("overwrite")
+    (signals.repartition(partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path))
