@@ -22,14 +22,24 @@ BAR_COLUMNS = ["symbol", "session", "venue", "open", "high", "low", "close", "n_
 LEVEL_COLUMNS = ["symbol", "session", "venue", "open", "target", "ma5", "ma10", "sum4", "stop", "eligible"]
 
 
-def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """Ticks with repeated deliveries removed.
+# The tick columns the batch jobs use: everything but the arrival time.
+TRADE_COLUMNS = ["symbol", "venue", "ts", "seq", "price"]
 
-    A repeated delivery is an exact copy of the whole row, so a plain
-    ``distinct`` removes it. That plans as a hash aggregate with no aggregate
-    buffers, where deduplicating on ``seq`` alone would keep the other columns
-    with ``first`` and force a sort-based aggregate over every tick.
+
+def distinct_ticks(ticks: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Ticks with repeated deliveries removed, keeping ``columns`` (all by default).
+
+    A repeated delivery is an exact copy of the whole row and ``seq`` names
+    one trade, so a plain ``distinct`` over any projection that keeps ``seq``
+    removes it. That plans as a hash aggregate with no aggregate buffers,
+    where deduplicating on ``seq`` alone would keep the other columns with
+    ``first`` and force a sort-based aggregate over every tick. Projecting
+    first also prunes unused columns from the scan.
     """
+    if columns is not None:
+        if "seq" not in columns:
+            raise ValueError("deduplication needs the seq column")
+        ticks = ticks.select(*columns)
     return ticks.distinct()
 
 

@@ -12,7 +12,7 @@ from marketframe.sources.tables import read_table
 
 def session_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct ticks with their session date."""
-    return B.with_session(B.distinct_ticks(read_table(spark, tables_dir, "ticks")))
+    return B.with_session(B.distinct_ticks(read_table(spark, tables_dir, "ticks"), B.TRADE_COLUMNS))
 
 
 def build_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

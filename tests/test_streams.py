@@ -14,6 +14,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from marketframe.operators.bars import with_session
 from marketframe.plans import levels
 from marketframe.schemas import TICKS
 from marketframe.sources.tables import read_table
@@ -48,7 +49,8 @@ def test_tick_ingest_restarts_without_loss_or_repeats(spark, data_root, scratch)
     _land(parts, landing, [3, 4])
     ST.start_tick_ingest(_stream(spark, landing), f"{out}/ticks", f"{out}/checkpoint").awaitTermination()
     got = Counter(tuple(r) for r in ST.read_landed_ticks(spark, f"{out}/ticks").collect())
-    want = Counter(tuple(r) for r in levels.session_ticks(spark, tables_dir).select(*ST.TICK_COLUMNS).collect())
+    distinct = with_session(read_table(spark, tables_dir, "ticks").distinct())
+    want = Counter(tuple(r) for r in distinct.select(*ST.TICK_COLUMNS).collect())
     assert 0 < first < sum(want.values())
     assert got == want
 
