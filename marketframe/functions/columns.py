@@ -6,8 +6,6 @@ code generation with no Python on the executors.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
