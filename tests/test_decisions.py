@@ -225,3 +225,37 @@ def test_coin_trend_gate_sells_a_reported_holding():
                      ts=T0 + dt.timedelta(minutes=1), ord=D.SESSION_START, seq=-1, eligible=False)]
     out = list(D.replay(events, D.coin_step))
     assert [(d[6], d[7], d[9]) for d in out] == [("sell", "trend", 2)]
+
+
+@pytest.mark.parametrize("answer_time,held_next", [
+    (dt.datetime(2026, 1, 5, 23, 59, 30), True),   # after the 08:59 liquidation: carried into the next session
+    (dt.datetime(2026, 1, 5, 23, 59, 0), False),   # at the liquidation instant: sold by it
+    (dt.datetime(2026, 1, 6, 0, 0, 0), True),      # at the next start-up: seen by the trend check
+])
+def test_coin_sessions_replayed_apart_start_from_the_right_state(spark, answer_time, held_next):
+    """Made-up coin sessions: the session-by-session replay equals one replay of the whole history."""
+    day1, day2 = dt.date(2026, 1, 5), dt.date(2026, 1, 6)
+    levels = spark.createDataFrame([("KRW-X", "coin", day1, True), ("KRW-X", "coin", day2, False)],
+                                   "symbol string, venue string, session date, eligible boolean")
+    ticks = spark.createDataFrame(
+        [("KRW-X", "coin", day1, dt.datetime(2026, 1, 5, 3, 0), 1, Decimal("100"), "trading")],
+        "symbol string, venue string, session date, ts timestamp, seq long, price decimal(20,8), phase string")
+    reports = spark.createDataFrame(
+        [("acct", "coin", dt.datetime(2026, 1, 5, 1, 0), "KRW-X", Decimal("0"), Decimal("0")),
+         ("acct", "coin", answer_time, "KRW-X", Decimal("3"), Decimal("90"))],
+        "account string, venue string, received_at timestamp, symbol string, qty decimal(20,8), "
+        "avg_price decimal(20,8)")
+    budgets = spark.createDataFrame([("acct", dt.datetime(2026, 1, 5, 1, 0), Decimal("50000"))],
+                                    "account string, received_at timestamp, budget decimal(20,8)")
+    watchlist = spark.createDataFrame([("acct", "KRW-X", "coin")], "account string, symbol string, venue string")
+    no_candidates = spark.createDataFrame(
+        [], "symbol string, venue string, session date, ts timestamp, seq long, price decimal(20,8), "
+            "entry boolean, stop boolean")
+    events = D.coin_events(no_candidates, D.coin_session_events(levels, ticks), reports, budgets, watchlist)
+    split = sorted(tuple(r) for r in D.decide(events, "coin").collect())
+    whole_events = [e for e in events.collect() if e.seq != D.SEED_SEQ]
+    whole_events.sort(key=lambda e: (e.account, e.symbol, e.ts, e.ord, e.seq))
+    whole = sorted(D.replay(whole_events, D.coin_step))
+    assert split == whole
+    trend = [d for d in whole if d[7] == "trend"]
+    assert bool(trend) == held_next
