@@ -76,3 +76,18 @@ def test_the_window_check_sees_an_unpartitioned_window(spark):
     assert unpartitioned_windows(physical_plan(df)) == 1
     part = spark.range(10).withColumn("r", F.row_number().over(Window.partitionBy("id").orderBy("id")))
     assert unpartitioned_windows(physical_plan(part)) == 0
+
+
+def _scans(plan, table):
+    return [n for n in nodes(plan) if n.nodeName().startswith("Scan") and f"{table}.parquet" in n.toString()]
+
+
+def test_batch_tick_scans_read_only_the_columns_they_use(plans):
+    for name in ("daily_bars_from_ticks", "session_clock", "ticks_with_levels", "equity_entry_ticks",
+                 "coin_entry_stop_ticks", "trailing_averages"):
+        scans = _scans(plans[name], "ticks")
+        assert scans, name
+        for scan in scans:
+            columns = [a.name() for a in (scan.output().apply(i) for i in range(scan.output().size()))]
+            assert "received_at" not in columns and "seq" in columns, (name, columns)
+
