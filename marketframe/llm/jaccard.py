@@ -111,9 +111,18 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the shingles per bit: sketches differ in no more bits than their sets in shingles."""
-    odd = np.bincount((mix(shingles) & np.uint64(SKETCH * 64 - 1)).astype(np.int64), minlength=SKETCH * 64) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    """Parity of the shingles per bit, in at least as many bits as shingles.
+
+    Sketches differ in no more bits than their sets in shingles.
+    """
+    bits = max(SKETCH * 64, 1 << len(shingles).bit_length())
+    odd = np.bincount((mix(shingles) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def _fold(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch that the same set has in ``size`` bytes."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
 
 
 def _close(percent: int) -> Column:
@@ -124,10 +133,27 @@ def _close(percent: int) -> Column:
         F.abs(F.col("x.n") - F.col("y.n")) * (100 + percent) <= total * (100 - percent))
 
 
+def _likely(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that their whole sketches leave open."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, m, x, y in zip(*(batch.column(c).to_pylist() for c in ("n_a", "n_b", "of_a", "of_b")), strict=True):
+                x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+                size = min(len(x), len(y))
+                differ = int(np.bitwise_count(_fold(x, size) ^ _fold(y, size)).sum())
+                keep.append(differ * (100 + percent) <= (n + m) * (100 - percent))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    x, y = (marks.select(F.col("row").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"of_{c}")) for c in "ab")
+    return pairs.join(x, "a").join(y, "b").select("a", "b", "n_a", "n_b", "of_a", "of_b").mapInArrow(run, "a long, b long")
+
+
 def _verified(pairs: DataFrame, rows: DataFrame, marks: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets are similar enough."""
     spark = pairs.sparkSession
-    pairs = reuse(spark, pairs)
+    pairs = reuse(spark, _likely(pairs, marks, percent))
     needed = reuse(spark, pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(
         marks.select("row", "id", "digest"), "row"))
 
@@ -164,24 +190,26 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
         for batch in slices(batches, "text"):
             own = [*shingle_sets(batch.column("text"), size)]
             usual = [int(100 * np.mean(~frequent[(x >> np.uint64(64 - CLASS_BITS)).astype(np.int64)])) if len(x) else 0 for x in own]
-            sketches = np.array([_sketch(x) for x in own])
+            sketches = [_sketch(x) for x in own]
+            short = np.array([_fold(x, SKETCH * 8).view(np.int64) for x in sketches])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("digest"), pa.array([len(x) for x in own], pa.int64()),
                  pa.array([hashlib.md5(x.tobytes()).digest() for x in own], pa.binary()), pa.array(usual, pa.int64()),
                  pa.array([index_keys(x, frequent, percent).view(np.int64) for x in own], pa.list_(pa.int64())),
-                 *(pa.array(sketches[:, k]) for k in range(SKETCH))], names)
+                 pa.array([x.tobytes() for x in sketches], pa.binary()), *(pa.array(short[:, k]) for k in range(SKETCH))], names)
 
-    names = ["id", "digest", "n", "set", "own", "keys", *(f"s{k}" for k in range(SKETCH))]
-    marks = reuse(spark, rows.mapInArrow(mark, "id long, digest string, n long, set binary, own long, keys array<long>, "
+    names = ["id", "digest", "n", "set", "own", "keys", "sketch", *(f"s{k}" for k in range(SKETCH))]
+    marks = reuse(spark, rows.mapInArrow(mark, "id long, digest string, n long, set binary, own long, keys array<long>, sketch binary, "
                                          + ", ".join(f"s{k} long" for k in range(SKETCH))).withColumn("row", F.monotonically_increasing_id()))
     classes = reuse(spark, marks.groupBy("set").agg(F.min("id").alias("least"), F.min("row").alias("row")))
-    single = marks.join(classes.select("row"), "row", "left_semi")
+    single = marks.join(if_small(classes.select("row")), "row", "left_semi")
     traits = single.select("row", F.struct("n", *(f"s{k}" for k in range(SKETCH))).alias("trait"))
     # The text with the fewest rare shingles comes first, as the likely origin of its group.
     entries = single.select(F.explode("keys").alias("key"), (F.shiftleft("own", ROW_BITS) + F.col("row")).alias("entry"))
-    origins = entries.groupBy("key").agg(F.min("entry").alias("origin"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    origins = reuse(spark, entries.groupBy("key").agg(F.min("entry").alias("origin"), F.count(F.lit(1)).alias("texts"))
+                    .where("texts > 1").select("key", "origin"))
     row = (1 << ROW_BITS) - 1
-    entries = reuse(spark, entries.join(origins.select("key", "origin"), "key").select(
+    entries = reuse(spark, entries.join(if_small(origins), "key").select(
         "key", F.col("entry").bitwiseAND(row).alias("row"), F.col("origin").bitwiseAND(row).alias("origin")))
 
     pairs = entries.where("row != origin").select(F.col("row").alias("a"), F.col("origin").alias("b")).distinct()

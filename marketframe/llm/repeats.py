@@ -204,15 +204,16 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     marks = reuse(spark, rows.mapInArrow(_minimisers, "id long, digest string, runs array<long>, places array<int>")
                   .withColumn("row", F.monotonically_increasing_id()))
-    first = marks.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first"))
-    marked = marks.select("id", "digest", "row", F.size("runs").alias("n")).join(first, "digest")
+    first = reuse(spark, marks.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first")))
+    marked = marks.select("id", "digest", "row", F.size("runs").alias("n")).join(if_small(first), "digest")
     copies = marked.where("id > first.id and n > 0").select(
         "id", "digest", F.lit(0).alias("start"), F.lit((1 << 31) - 1).alias("end")).distinct()
-    firsts = marks.join(first.select("first.row"), "row", "left_semi")
+    firsts = marks.join(if_small(first.select("first.row")), "row", "left_semi")
     runs = firsts.select("row", F.explode(F.arrays_zip("runs", "places")).alias("run")).select("row", "run.runs", "run.places")
-    shared = runs.groupBy("runs").agg(F.min("row").alias("home"), F.count(F.lit(1)).alias("n")).where("n > 1")
     spread = (F.lit(1) + F.floor(F.col("n") / SHARD_OCCURRENCES)).cast("int")
-    shared = runs.join(shared.select("runs", "home", spread.alias("spread")), "runs").select(
+    shared = reuse(spark, runs.groupBy("runs").agg(F.min("row").alias("home"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").select("runs", "home", spread.alias("spread")))
+    shared = runs.join(if_small(shared), "runs").select(
         "row", F.struct(F.col("places").alias("place"), "home", "spread",
                         F.pmod(F.xxhash64("row"), "spread").cast("int").alias("salt")).alias("run"))
     shared = shared.groupBy("row").agg(F.collect_list("run").alias("shared")).join(marks.select("row", "id", "digest"), "row")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_VALUES = 4_000_000
+MAX_VALUES = 8_000_000
 
 
 def if_small(side: DataFrame, values: Column | None = None, max_values: int = MAX_VALUES) -> DataFrame:
