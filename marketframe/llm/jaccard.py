@@ -146,6 +146,8 @@ def _likely(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
                 keep.append(differ * (100 + percent) <= (n + m) * (100 - percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    words = F.octet_length("sketch") / 8 + 2
+    marks = if_small(marks.select("row", "n", "sketch"), words)
     x, y = (marks.select(F.col("row").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"of_{c}")) for c in "ab")
     return pairs.join(x, "a").join(y, "b").select("a", "b", "n_a", "n_b", "of_a", "of_b").mapInArrow(run, "a long, b long")
 
@@ -203,29 +205,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
                                          + ", ".join(f"s{k} long" for k in range(SKETCH))).withColumn("row", F.monotonically_increasing_id()))
     classes = reuse(spark, marks.groupBy("set").agg(F.min("id").alias("least"), F.min("row").alias("row")))
     single = marks.join(if_small(classes.select("row")), "row", "left_semi")
-    traits = single.select("row", F.struct("n", *(f"s{k}" for k in range(SKETCH))).alias("trait"))
+    traits = if_small(single.select("row", F.struct("n", *(f"s{k}" for k in range(SKETCH))).alias("trait")), F.lit(2 + SKETCH))
     # The text with the fewest rare shingles comes first, as the likely origin of its group.
     entries = single.select(F.explode("keys").alias("key"), (F.shiftleft("own", ROW_BITS) + F.col("row")).alias("entry"))
     origins = reuse(spark, entries.groupBy("key").agg(F.min("entry").alias("origin"), F.count(F.lit(1)).alias("texts"))
-                    .where("texts > 1").select("key", "origin"))
+                    .where("texts > 1").select("key", "origin", (F.col("texts") > 2).alias("many")))
     row = (1 << ROW_BITS) - 1
     entries = reuse(spark, entries.join(if_small(origins), "key").select(
-        "key", F.col("entry").bitwiseAND(row).alias("row"), F.col("origin").bitwiseAND(row).alias("origin")))
+        "key", "many", F.col("entry").bitwiseAND(row).alias("row"), F.col("origin").bitwiseAND(row).alias("origin")))
 
     pairs = entries.where("row != origin").select(F.col("row").alias("a"), F.col("origin").alias("b")).distinct()
     pairs = pairs.join(traits.select(F.col("row").alias("a"), F.col("trait").alias("x")), "a").join(
         traits.select(F.col("row").alias("b"), F.col("trait").alias("y")), "b").where(_close(percent)).select("a", "b")
-    links = _verified(pairs, rows, marks, size, percent)
+    links = _verified(pairs, rows, single, size, percent)
     groups = reuse(spark, components(links))
 
-    apart = entries.select("key", "row").join(traits, "row").join(groups.withColumnRenamed("node", "row"), "row", "left").select(
+    apart = entries.where("many").select("key", "row").join(traits, "row").join(groups.withColumnRenamed("node", "row"), "row", "left").select(
         "key", "row", "trait", F.coalesce("component", "row").alias("group"))
     mixed = apart.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     apart = reuse(spark, apart.join(mixed.select("key"), "key", "left_semi"))
     x, y = (apart.select("key", F.col("row").alias(r), F.col("trait").alias(t), F.col("group").alias(g))
             for r, t, g in (("a", "x", "group_a"), ("b", "y", "group_b")))
     pairs = x.join(y, "key").where((F.col("group_a") < F.col("group_b")) & _close(percent)).select("a", "b").distinct()
-    more = _verified(pairs, rows, marks, size, percent)
+    more = _verified(pairs, rows, single, size, percent)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     named = classes.join(groups.withColumnRenamed("node", "row"), "row", "left").select(

@@ -218,7 +218,7 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
                         F.pmod(F.xxhash64("row"), "spread").cast("int").alias("salt")).alias("run"))
     shared = shared.groupBy("row").agg(F.collect_list("run").alias("shared")).join(marks.select("row", "id", "digest"), "row")
     shared = reuse(spark, shared)
-    stretches = rows.join(if_small(shared, F.size("shared") * 4), ["id", "digest"]).select("id", "row", "text", "shared").mapInArrow(
+    stretches = rows.join(shared, ["id", "digest"]).select("id", "row", "text", "shared").mapInArrow(
         _stretches, STRETCH)
     found = reuse(spark, _through_automata(stretches))
     again = _through_automata(found.where("words is not null").drop("end").withColumn("salt", F.lit(0)))
