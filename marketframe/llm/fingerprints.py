@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.words import Text, hashes, slices, text_of
+from marketframe.llm.words import Text, hashes, short_batches, slices, text_of
 
 WINDOW = 32  # bytes of a feature
 STRETCH = 64  # windows among which the rarest is looked for
@@ -154,6 +154,7 @@ def add_fingerprints(docs: DataFrame, rank: np.ndarray, text_col: str = "text",
     empty, and null fingerprints as those of empty texts. Columns that have the
     name of a new one are replaced; all others pass through.
     """
+    short_batches(docs.sparkSession)
     compare = dict(compare or {})
     others = [c for c in docs.columns if c != out_col and c not in compare]
     schema = docs.select(others).schema.add(out_col, "string")

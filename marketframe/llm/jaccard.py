@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.components import components
 from marketframe.llm.small import if_small
-from marketframe.llm.words import Text, hashes, lower_ascii, mix, run_hashes, slices, text_of, words_of
+from marketframe.llm.words import Text, hashes, lower_ascii, mix, run_hashes, short_batches, slices, text_of, words_of
 from marketframe.session import reuse
 
 CLASS_BITS = 18
@@ -184,6 +184,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     are documents of their own.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("digest", F.md5("text"))
     frequent = frequent_classes(rows, size)
@@ -211,7 +212,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     origins = reuse(spark, entries.groupBy("key").agg(F.min("entry").alias("origin"), F.count(F.lit(1)).alias("texts"))
                     .where("texts > 1").select("key", "origin", (F.col("texts") > 2).alias("many")))
     row = (1 << ROW_BITS) - 1
-    entries = reuse(spark, entries.join(if_small(origins), "key").select(
+    entries = reuse(spark, entries.join(origins, "key").select(
         "key", "many", F.col("entry").bitwiseAND(row).alias("row"), F.col("origin").bitwiseAND(row).alias("origin")))
 
     pairs = entries.where("row != origin").select(F.col("row").alias("a"), F.col("origin").alias("b")).distinct()

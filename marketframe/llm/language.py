@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.small import bounded_sample
-from marketframe.llm.words import Text, Words, expand, hashes, slices, text_of, words_of
+from marketframe.llm.words import Text, Words, expand, hashes, short_batches, slices, text_of, words_of
 from marketframe.session import reuse
 
 UNKNOWN = "und"
@@ -155,6 +155,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     ``docs`` with the names of the new ones are replaced; all others pass
     through. An empty table stays empty.
     """
+    short_batches(docs.sparkSession)
     others = [c for c in docs.columns if c not in (lang_col, score_col)]
     schema = docs.select(others).schema.add(lang_col, "string").add(score_col, "double")
 

@@ -19,11 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.words import hashes, slices, text_of
+from marketframe.llm.words import hashes, short_batches, slices, text_of
 from marketframe.session import new_output_dir
 
 END_ID = 1
-CACHED_RUNS = 400_000
+CACHED_RUNS = 200_000
 # First bytes of characters that can be blanks beyond ASCII: a run of blanks must stay in one piece.
 WIDE_BLANKS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -118,6 +118,7 @@ def tokenise(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
             before += int(bounds[-1])
 
     spark = docs.sparkSession
+    short_batches(spark)
     path = new_output_dir(spark, "tokens")
     schema = docs.select("id").schema.add("part", "integer").add("before", "long").add("ids", "binary")
     docs.mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)

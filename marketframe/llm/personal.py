@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.boosting import BoostedTrees, fit
 from marketframe.llm.small import bounded_sample
-from marketframe.llm.words import slices
+from marketframe.llm.words import short_batches, slices
 
 KINDS = ("email", "ip", "card", "phone")
 TRAIN_ROWS = 20_000
 PRECISION = 0.98
+FEATURES = 25
 
 # A match can only begin where a run of its first characters begins, so each run is read once.
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -87,7 +88,7 @@ def proposals(text: str) -> list[Span]:
 
 
 def describe(text: str, span: Span) -> list[float]:
-    """Format of a span and what stands around it."""
+    """Format of a span and what stands around it, in ``FEATURES`` numbers."""
     start, kind, end = span
     body, before, after = text[start:min(end, start + 200)], text[max(0, start - 20):start], text[end:end + 20]
     groups = re.findall(r"[0-9]+", body)
@@ -119,7 +120,7 @@ def train(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", train
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.bool_())], ["x", "y"])
 
     rows = bounded_sample(docs, id_col, train_rows).select(F.col(text_col).alias("text")).mapInArrow(run, "x array<double>, y boolean").toArrow()
-    x = np.array(rows["x"].to_pylist(), np.float64).reshape(len(rows), -1)
+    x = np.array(rows["x"].to_pylist(), np.float64).reshape(-1, FEATURES)
     return fit(x, np.array(rows["y"].to_pylist(), np.float64), precision)
 
 
@@ -159,6 +160,7 @@ def find_personal_data(docs: DataFrame, model: BoostedTrees, text_col: str = "te
     ``redacted_text``. A null text counts as empty and has no spans; each row is
     judged by itself, so repeated rows repeat in the result.
     """
+    short_batches(docs.sparkSession)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def named(spans: list[Span]) -> list[dict]:

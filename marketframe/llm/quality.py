@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.small import bounded_sample
-from marketframe.llm.words import hashes, slices, text_of, words_of
+from marketframe.llm.words import hashes, short_batches, slices, text_of, words_of
 
 TRAIN_ROWS = 20_000
 STEPS, RATE, SHRINK = 600, 0.05, 1e-4
@@ -101,13 +101,13 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "quality", i
     rows = bounded_sample(docs, id_col, train_rows).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
     rows = rows.mapInArrow(describe, "label int, x binary").toArrow()
     label = rows["label"].to_pandas()
-    x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float64).reshape(len(rows), -1)
     if prior is None:
         prior = float(((label == 1).sum() + 1) / (label.notna().sum() + 2))
     good = (label == 1).to_numpy()
     if not good.any():
         wide = features(pa.array([""])).shape[1]
         return QualityModel(np.zeros(wide), np.ones(wide), np.zeros(wide), float(np.log(prior / (1 - prior))))
+    x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float64).reshape(len(rows), -1)
     return fit(x[good], x, prior)
 
 
@@ -116,6 +116,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
 
     A column that is named like the new one is replaced; all others pass through.
     """
+    short_batches(docs.sparkSession)
     others = [c for c in docs.columns if c != score_col]
     schema = docs.select(others).schema.add(score_col, "double")
 

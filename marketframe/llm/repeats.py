@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.small import if_small
-from marketframe.llm.words import expand, hashes, run_hashes, slices, text_of, words_of
+from marketframe.llm.words import expand, hashes, run_hashes, short_batches, slices, text_of, words_of
 from marketframe.session import reuse
 
 WINDOW = 20
@@ -213,7 +213,7 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
     spread = (F.lit(1) + F.floor(F.col("n") / SHARD_OCCURRENCES)).cast("int")
     shared = reuse(spark, runs.groupBy("runs").agg(F.min("row").alias("home"), F.count(F.lit(1)).alias("n"))
                    .where("n > 1").select("runs", "home", spread.alias("spread")))
-    shared = runs.join(if_small(shared), "runs").select(
+    shared = runs.join(shared, "runs").select(
         "row", F.struct(F.col("places").alias("place"), "home", "spread",
                         F.pmod(F.xxhash64("row"), "spread").cast("int").alias("salt")).alias("run"))
     shared = shared.groupBy("row").agg(F.collect_list("run").alias("shared")).join(marks.select("row", "id", "digest"), "row")
@@ -237,6 +237,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     single spaces. Null texts have no words, rows without an id come after all
     others as one document, and rows that repeat id and text are treated alike.
     """
+    short_batches(docs.sparkSession)
     last = (1 << 63) - 1
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("digest", F.md5("text"))

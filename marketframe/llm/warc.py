@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.small import if_small
-from marketframe.llm.words import slices
+from marketframe.llm.words import short_batches, slices
 from marketframe.session import reuse
 
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -74,6 +74,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     it; shorter payloads are always stored. Null payloads are empty, null urls
     are left out, and of rows that repeat the largest id all are responses.
     """
+    short_batches(pages.sparkSession)
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit("").cast("binary"))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
     digest = F.sha1("payload")

@@ -13,8 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = 1000
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)  # odd, so that its powers have inverses modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,6 +107,13 @@ def words_of(text: Text, gap: np.ndarray | None = None) -> Words:
     return Words(start, np.flatnonzero(after & ~gap) + 1, np.searchsorted(start, text.offsets))
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of few rows, as a batch is held in memory twice."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece take about ``limit`` bytes.
 
