@@ -113,11 +113,12 @@ def _exact_product(a: Column, b: Column) -> Column:
     """a * b for decimal(20,8) values, kept to all 16 places.
 
     Spark narrows the scale of a product whose type would pass 38 digits, so
-    values below 10^10 are multiplied as decimal(18,8), whose product type
-    decimal(37,16) is exact; larger values fall back to the wider product.
+    ``a`` is multiplied by the whole and the fractional part of ``b`` apart,
+    whose product types hold every digit.
     """
-    narrow = a.try_cast("decimal(18,8)") * b.try_cast("decimal(18,8)")
-    return F.coalesce(narrow, (a * b).try_cast("decimal(37,16)"))
+    whole = trunc_toward_zero(b).cast("decimal(12,0)")
+    fraction = (b - whole).cast("decimal(9,8)")
+    return ((a * whole).cast("decimal(37,16)") + (a * fraction).cast("decimal(37,16)")).cast("decimal(37,16)")
 
 
 def _coin_cost(records: Column) -> Column:
@@ -194,6 +195,20 @@ def exact_trunc_div(x: Column, m: Column) -> Column:
     return F.when(over & (x >= 0), q - 1).when(over, q + 1).otherwise(q)
 
 
+def exact_even_div(x: Column, m: Column, places: int) -> Column:
+    """Decimal ``x`` divided by positive integer ``m``, rounded half to even to ``places`` places.
+
+    The quotient is cut off first and the remainder decides on the last place,
+    as rounding a quotient that was rounded before can go the wrong way.
+    """
+    unit = F.lit(10 ** places).cast("decimal(5,0)")
+    scaled = (x.cast("decimal(28,8)") * unit).cast("decimal(34,8)")
+    down = exact_trunc_div(scaled, m).cast("decimal(26,0)")
+    left = F.abs(scaled - (down * m).cast("decimal(28,0)"))
+    up = (left + left > m) | ((left + left == m) & (down % 2 != 0))
+    return ((down + F.when(up, F.when(x >= 0, 1).otherwise(-1)).otherwise(0)) / unit).cast(f"decimal(38,{places})")
+
+
 def coin_budget(equity: Column, n: Column) -> Column:
     """trunc(equity / n / 1000) * 1000 - 5000."""
     return exact_trunc_div(equity, n * COIN_BUDGET_UNIT) * COIN_BUDGET_UNIT - COIN_FEE_RESERVE
@@ -226,8 +241,8 @@ def equal_budget(funds: DataFrame, watchlist: DataFrame) -> DataFrame:
     # Each branch is cast on its own: a CASE over decimals of different scales
     # takes a common type that can drop the fraction of the four-place branch.
     budget = (F.when(v == "coin", coin_budget(F.col("funds"), n).cast(DEC))
-              .when(v == "kr", F.bround(F.col("funds") / n, 0).cast(DEC))
-              .otherwise(F.bround(F.col("funds") / n, 4).cast(DEC)))
+              .when(v == "kr", exact_even_div(F.col("funds"), n, 0).cast(DEC))
+              .otherwise(exact_even_div(F.col("funds"), n, 4).cast(DEC)))
     return joined.select("account", "venue", "received_at", "n_symbols", budget.cast(DEC).alias("budget"))
 
 

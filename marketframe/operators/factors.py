@@ -47,8 +47,8 @@ def assign_snapshot(df: DataFrame, ts_col: str, windows: DataFrame) -> DataFrame
     A range join rewritten as an equi-join on a day key: each window is
     spread over the UTC days it covers, rows join on their own day and the
     exact bounds are checked after. Times in the open last window share one
-    sentinel day. The windows side has a few rows per calendar day, so
-    adaptive execution broadcasts it; rows outside every window are dropped.
+    sentinel day. The windows side has a few rows per calendar day
+    whatever the number of quotes, so it is broadcast; rows outside every window are dropped.
     """
     last_start = windows.agg(F.max("start")).scalar()
     closed = windows.where(F.col("end").isNotNull()).select(
@@ -60,7 +60,7 @@ def assign_snapshot(df: DataFrame, ts_col: str, windows: DataFrame) -> DataFrame
     ts = F.col(ts_col)
     keyed = df.withColumn(
         "_day", F.when(ts >= last_start, F.lit(OPEN_WINDOW_DAY)).otherwise(F.to_date(ts)))
-    joined = keyed.join(pieces, "_day")
+    joined = keyed.join(F.broadcast(pieces), "_day")
     inside = (ts >= F.col("start")) & (F.col("end").isNull() | (ts < F.col("end")))
     return joined.where(inside).drop("_day", "start", "end")
 

@@ -19,6 +19,16 @@ def build_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.daily_bars(session_ticks(spark, tables_dir))
 
 
+def level_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bars without the number of trades.
+
+    Repeated deliveries change no price of a bar, so they aren't removed and
+    ticks are aggregated where they are read; only bars are shuffled.
+    """
+    ticks = read_table(spark, tables_dir, "ticks").select(*B.TRADE_COLUMNS)
+    return B.daily_bars(B.with_session(ticks)).drop("n_ticks")
+
+
 def daily_bars_from_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily OHLC bars per symbol and venue session from every distinct trade."""
     use_utc(spark)
@@ -41,33 +51,33 @@ def vendor_bars(spark: SparkSession, tables_dir: str, quarantine_dir: str | None
 def breakout_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each session's breakout target from the previous bar's range."""
     use_utc(spark)
-    return build_daily_bars(spark, tables_dir).select(
+    return level_bars(spark, tables_dir).select(
         "symbol", "session", "venue", "open", B.breakout_target().alias("target"))
 
 
 def trailing_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five- and ten-bar close averages ending with the previous bar."""
     use_utc(spark)
-    return build_daily_bars(spark, tables_dir).select(
+    return level_bars(spark, tables_dir).select(
         "symbol", "session", B.trailing_ma(5).alias("ma5"), B.trailing_ma(10).alias("ma10"))
 
 
 def live_ma_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of the previous four closes of every KR and US bar."""
     use_utc(spark)
-    bars = build_daily_bars(spark, tables_dir).where(F.col("venue").isin("kr", "us"))
+    bars = level_bars(spark, tables_dir).where(F.col("venue").isin("kr", "us"))
     return bars.select("symbol", "session", "venue", B.previous_close_sum().alias("sum4"))
 
 
 def coin_stop_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thirty-bar stop of every coin bar."""
     use_utc(spark)
-    bars = build_daily_bars(spark, tables_dir).where(F.col("venue") == "coin")
+    bars = level_bars(spark, tables_dir).where(F.col("venue") == "coin")
     return bars.select("symbol", "session", B.rolling_stop().alias("stop"))
 
 
 def build_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.breakout_levels(build_daily_bars(spark, tables_dir))
+    return B.breakout_levels(level_bars(spark, tables_dir))
 
 
 def breakout_levels(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

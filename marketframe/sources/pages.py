@@ -7,6 +7,8 @@ is handled on its own, with no shuffle and no Python on the executors.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ ERROR_PAGE_MARKER = "error2.htm"
 # Unit suffix removed from every page before parsing.
 UNIT_SUFFIX = "(원)"
 
-# Common named character references, decoded after tags are removed
-# ('&amp;' last, so that '&amp;lt;' reads as '&lt;').
-HTML_ENTITIES = [("&nbsp;", " "), ("&#160;", " "), ("&lt;", "<"), ("&gt;", ">"),
-                 ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&amp;", "&")]
+# A character reference: a decimal or hexadecimal number, or a name.
+_REFERENCE_RE = r"^&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+# The standard names; a hard space reads as a space.
+_NAMED = {**{name: chr(code) for name, code in name2codepoint.items()}, "apos": "'", "nbsp": " "}
 
 _TABLE_RE = r"(?is)<table\b.*?(?:</table\s*>|$)"
 _CELL_RE = r"(?is)<t[dh]\b.*?(?=<t[dh]\b|</tr|$)"
@@ -29,9 +31,26 @@ _CELL_RE = r"(?is)<t[dh]\b.*?(?=<t[dh]\b|</tr|$)"
 def cell_text(cell: Column) -> Column:
     """Text of an HTML fragment: tags removed, entities decoded, outer space trimmed."""
     text = F.regexp_replace(cell, "<[^>]*>", "")
-    for entity, char in HTML_ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return trim_space(text)
+    return trim_space(F.when(text.contains("&"), decode_references(text)).otherwise(text))
+
+
+def decode_references(text: Column) -> Column:
+    """Replace HTML character references; unknown names stay as they are.
+
+    The text is cut at each '&', so what a reference stands for is never read
+    as the start of another one.
+    """
+    named = F.create_map(*[F.lit(x) for pair in _NAMED.items() for x in pair])
+
+    def decoded(piece: Column) -> Column:
+        name = F.regexp_extract(piece, _REFERENCE_RE, 1)
+        digits = F.when(name.rlike("^#[xX]"), F.substring(name, 3, 6)).when(
+            name.startswith("#"), F.hex(F.substring(name, 2, 7).try_cast("long")))
+        number = F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
+        char = F.when(name.startswith("#"), F.replace(number, F.lit("\u00a0"), F.lit(" "))).otherwise(F.try_element_at(named, name))
+        return F.when((name == "") | char.isNull(), piece).otherwise(F.concat(char, F.substr(piece, F.length(name) + 3)))
+
+    return F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")
 
 
 def parse_indicator_pages(pages: DataFrame) -> DataFrame:

@@ -1,33 +1,28 @@
 """Streaming tick jobs: land the feed, and keep daily bars up to date.
 
-Repeated deliveries are exact copies, arrival time included, so duplicates
-are dropped with ``dropDuplicatesWithinWatermark`` on ``seq`` under a
-watermark on arrival time: the dedupe state stays bounded while late trades
-(late in event time) are all kept.
-
-Daily bars are kept without any state of their own: each micro-batch writes
-partial bars (first and last trade, high, low, count) into a folder named by
-its batch id, overwriting it on a replay, and the bars table is the merge of
-all partials. A late trade simply adds a partial that corrects its bar, and a
-restart from the checkpoint never counts a batch twice.
+A tick may arrive any time late and may be delivered again any time later, so
+no watermark decides what counts. Each micro-batch is compared with the ticks
+already stored for the sessions it touches, and only trades that are new to
+them are added. A batch writes partitions of its own, which a replay after a
+failure overwrites, so nothing is lost and nothing counts twice.
+
+Daily bars are merged from the partial bars of the new trades of every batch;
+a late trade adds a partial bar that corrects its day.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marketframe.operators.bars import BAR_COLUMNS, with_session
+from marketframe.operators.bars import BAR_COLUMNS, trade_order, with_session
 from marketframe.session import new_output_dir, use_utc
 from marketframe.sources.tables import read_ticks
 
 TICK_COLUMNS = ["seq", "symbol", "venue", "ts", "price", "received_at", "session"]
-# How far behind the newest arrival time a repeated delivery may still come.
-DEFAULT_DEDUPE_DELAY = "1 hour"
-# Tasks (and so files per micro-batch) that write one (venue, session) folder.
-DEFAULT_WRITERS_PER_SESSION = 4
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -37,19 +32,17 @@ LANDED_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("venue", T.StringType()),
     T.StructField("session", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
-_TRADE = T.StructType([
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("price", T.DecimalType(20, 8)),
-])
 PARTIAL_BAR_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("session", T.DateType()),
     T.StructField("venue", T.StringType()),
-    T.StructField("first", _TRADE),
-    T.StructField("last", _TRADE),
+    T.StructField("first", T.DecimalType(38, 0)),
+    T.StructField("open", T.DecimalType(20, 8)),
+    T.StructField("last", T.DecimalType(38, 0)),
+    T.StructField("close", T.DecimalType(20, 8)),
     T.StructField("high", T.DecimalType(20, 8)),
     T.StructField("low", T.DecimalType(20, 8)),
     T.StructField("n_ticks", T.LongType()),
@@ -57,103 +50,96 @@ PARTIAL_BAR_SCHEMA = T.StructType([
 ])
 
 
-def deduplicated(stream: DataFrame, delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    """Drop repeated deliveries (equal seq) with bounded state."""
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["seq"])
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``; empty before the first batch has been written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def start_tick_ingest(stream: DataFrame, output_path: str, checkpoint_path: str,
-                      available_now: bool = True, delay: str = DEFAULT_DEDUPE_DELAY,
-                      writers_per_session: int = DEFAULT_WRITERS_PER_SESSION) -> StreamingQuery:
-    """Land distinct ticks as Parquet partitioned by venue and session.
-
-    Rows are regrouped by (venue, session) and a hash bucket of ``seq`` before
-    the sink, so each session folder gets at most ``writers_per_session``
-    files per micro-batch while a busy session is still written by that many
-    tasks in parallel. (Left in the deduplication's partitioning, every task
-    would write a small file into nearly every folder.) The file sink commits
-    each batch through its metadata log, so a restart from the checkpoint
-    neither loses nor repeats rows.
+def land_batch(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the ticks of a micro-batch that no earlier batch has stored, and return them.
+
+    Only the sessions in the batch are read back, by partition pruning. The
+    rebalance hint gives a session as many files as its size calls for.
     """
-    bucket = F.pmod(F.xxhash64("seq"), F.lit(writers_per_session))
-    landed = (with_session(deduplicated(stream, delay))
-              .repartition("venue", "session", bucket)
-              .select(*TICK_COLUMNS))
-    writer = (landed.writeStream.format("parquet").outputMode("append")
-              .partitionBy("venue", "session")
-              .option("checkpointLocation", checkpoint_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(output_path)
+    spark = batch.sparkSession
+    ticks = with_session(batch).dropDuplicates(["seq"])
+    days = [r["session"] for r in ticks.select("session").distinct().collect()]
+    known = _stored(spark, path, LANDED_SCHEMA).where(F.col("session").isin(days) & (F.col("batch_id") != batch_id))
+    new = ticks.join(known.select("seq"), "seq", "left_anti").select(*TICK_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
+    (new.hint("rebalance", "venue", "session").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("venue", "session", "batch_id").parquet(path))
+    return _stored(spark, path, LANDED_SCHEMA).where(F.col("session").isin(days) & (F.col("batch_id") == batch_id))
+
+
+def _start(stream: DataFrame, write_batch, checkpoint_path: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def start_tick_ingest(stream: DataFrame, output_path: str, checkpoint_path: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Land distinct ticks as Parquet partitioned by venue, session and micro-batch."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, batch_id, output_path)
+
+    return _start(stream, write_batch, checkpoint_path, available_now)
 
 
 def read_landed_ticks(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(path).select(*TICK_COLUMNS)
+    return _stored(spark, path, LANDED_SCHEMA).select(*TICK_COLUMNS)
 
 
 def tick_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the ingest stream over the landed tick files and return what it stored.
-
-    This replays a whole stored table, so one micro-batch spans every session;
-    the sessions already give the write its parallelism, and one writer per
-    session folder keeps the file count at one per folder.
-    """
+    """Run the ingest stream over the landed tick files and return what it stored."""
     use_utc(spark)
     base = output_dir or new_output_dir(spark, "tick-ingest")
-    query = start_tick_ingest(read_ticks(spark, tables_dir, streaming=True),
-                              f"{base}/ticks", f"{base}/checkpoint", writers_per_session=1)
+    query = start_tick_ingest(read_ticks(spark, tables_dir, streaming=True), f"{base}/ticks", f"{base}/checkpoint")
     query.awaitTermination()
     return read_landed_ticks(spark, f"{base}/ticks")
 
 
 def partial_bars(ticks: DataFrame) -> DataFrame:
     """Mergeable partial bars of a set of distinct ticks with sessions."""
-    trade = F.struct("ts", "seq", "price")
+    order = trade_order()
     return ticks.groupBy("symbol", "session", "venue").agg(
-        F.min(trade).alias("first"), F.max(trade).alias("last"),
-        F.max("price").alias("high"), F.min("price").alias("low"),
-        F.count(F.lit(1)).alias("n_ticks"))
+        F.min(order).alias("first"), F.min_by("price", order).alias("open"),
+        F.max(order).alias("last"), F.max_by("price", order).alias("close"),
+        F.max("price").alias("high"), F.min("price").alias("low"), F.count(F.lit(1)).alias("n_ticks"))
 
 
 def merge_partial_bars(parts: DataFrame) -> DataFrame:
     """Bars from partial bars: earliest first trade, latest last trade, extremes and counts."""
-    merged = parts.groupBy("symbol", "session", "venue").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"),
+    return parts.groupBy("symbol", "session", "venue").agg(
+        F.min_by("open", "first").alias("open"), F.max_by("close", "last").alias("close"),
         F.max("high").alias("high"), F.min("low").alias("low"),
-        F.sum("n_ticks").alias("n_ticks"))
-    return merged.select("symbol", "session", "venue", F.col("first.price").alias("open"),
-                         "high", "low", F.col("last.price").alias("close"),
-                         F.col("n_ticks").cast("long").alias("n_ticks")).select(*BAR_COLUMNS)
+        F.sum("n_ticks").alias("n_ticks")).select(*BAR_COLUMNS)
 
 
-def start_bar_stream(stream: DataFrame, parts_path: str, checkpoint_path: str,
-                     available_now: bool = True, delay: str = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
-    """Keep partial bars of every micro-batch under ``parts_path/batch_id=N``."""
+def start_bar_stream(stream: DataFrame, output_path: str, checkpoint_path: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Land the ticks and keep partial bars of each micro-batch's new ones under ``output_path``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (partial_bars(batch).write.mode("overwrite")
-         .parquet(f"{parts_path}/batch_id={batch_id}"))
+        new = land_batch(batch, batch_id, f"{output_path}/ticks")
+        partial_bars(new).write.mode("overwrite").parquet(f"{output_path}/bars/batch_id={batch_id}")
 
-    ticks = with_session(deduplicated(stream, delay))
-    writer = ticks.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(stream, write_batch, checkpoint_path, available_now)
 
 
-def read_stream_bars(spark: SparkSession, parts_path: str) -> DataFrame:
+def read_stream_bars(spark: SparkSession, output_path: str) -> DataFrame:
     """The bars table: every stored partial merged into one bar per (symbol, session)."""
-    try:
-        parts = spark.read.schema(PARTIAL_BAR_SCHEMA).parquet(parts_path)
-    except Exception as err:  # no batch has been written yet
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        parts = spark.createDataFrame([], PARTIAL_BAR_SCHEMA)
-    return merge_partial_bars(parts)
+    return merge_partial_bars(_stored(spark, f"{output_path}/bars", PARTIAL_BAR_SCHEMA))
 
 
 def stream_daily_bars(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the bar stream over the landed tick files and return the bars table."""
     use_utc(spark)
     base = output_dir or new_output_dir(spark, "stream-bars")
-    query = start_bar_stream(read_ticks(spark, tables_dir, streaming=True),
-                             f"{base}/parts", f"{base}/checkpoint")
+    query = start_bar_stream(read_ticks(spark, tables_dir, streaming=True), f"{base}/stored", f"{base}/checkpoint")
     query.awaitTermination()
-    return read_stream_bars(spark, f"{base}/parts")
+    return read_stream_bars(spark, f"{base}/stored")

@@ -1,8 +1,9 @@
 """Streaming jobs over a landing folder that fills up between runs.
 
-The tick table is split by arrival time into four files. The first run sees
-two of them; the query stops, the other two land, and a second run restarts
-from the same checkpoint. The stored result must equal the batch job over
+The tick table is split by arrival time into four files, each a micro-batch.
+The first run sees the two newest; the query stops, the second oldest and then
+the oldest land with a copy of an earlier file, and later runs restart from the
+same checkpoint. The stored result must equal the batch job over
 the whole table: nothing lost, nothing repeated.
 """
 
@@ -34,6 +35,10 @@ def _land(parts, landing, which):
          .write.mode("overwrite").parquet(os.path.join(landing, f"part{p}")))
 
 
+def _land_again(parts, landing, part, name):
+    parts.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(os.path.join(landing, name))
+
+
 def _stream(spark, landing):
     return spark.readStream.schema(TICKS).format("parquet").option("maxFilesPerTrigger", "1") \
         .load(os.path.join(landing, "part*"))
@@ -43,11 +48,13 @@ def test_tick_ingest_restarts_without_loss_or_repeats(spark, data_root, scratch)
     tables_dir = os.path.join(data_root, "sf0.001")
     parts = _split_ticks(spark, tables_dir).cache()
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
-    _land(parts, landing, [1, 2])
+    _land(parts, landing, [4, 3])
     ST.start_tick_ingest(_stream(spark, landing), f"{out}/ticks", f"{out}/checkpoint").awaitTermination()
     first = ST.read_landed_ticks(spark, f"{out}/ticks").count()
-    _land(parts, landing, [3, 4])
-    ST.start_tick_ingest(_stream(spark, landing), f"{out}/ticks", f"{out}/checkpoint").awaitTermination()
+    for late in ([2], [1]):
+        _land(parts, landing, late)
+        _land_again(parts, landing, 4, f"part4-copy{late[0]}")
+        ST.start_tick_ingest(_stream(spark, landing), f"{out}/ticks", f"{out}/checkpoint").awaitTermination()
     got = Counter(tuple(r) for r in ST.read_landed_ticks(spark, f"{out}/ticks").collect())
     distinct = with_session(read_table(spark, tables_dir, "ticks").distinct())
     want = Counter(tuple(r) for r in distinct.select(*ST.TICK_COLUMNS).collect())
@@ -59,10 +66,12 @@ def test_stream_bars_restart_equals_batch_bars(spark, data_root, scratch):
     tables_dir = os.path.join(data_root, "sf0.001")
     parts = _split_ticks(spark, tables_dir).cache()
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
-    _land(parts, landing, [1, 2])
-    ST.start_bar_stream(_stream(spark, landing), f"{out}/parts", f"{out}/checkpoint").awaitTermination()
-    _land(parts, landing, [3, 4])
+    _land(parts, landing, [4, 3])
     ST.start_bar_stream(_stream(spark, landing), f"{out}/parts", f"{out}/checkpoint").awaitTermination()
+    for late in ([2], [1]):
+        _land(parts, landing, late)
+        _land_again(parts, landing, 3, f"part3-copy{late[0]}")
+        ST.start_bar_stream(_stream(spark, landing), f"{out}/parts", f"{out}/checkpoint").awaitTermination()
     got = Counter(tuple(r) for r in ST.read_stream_bars(spark, f"{out}/parts").collect())
     want = Counter(tuple(r) for r in levels.daily_bars_from_ticks(spark, tables_dir).collect())
     assert got == want
