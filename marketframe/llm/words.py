@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BATCH_ROWS = 1000
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)  # odd, so that its powers have inverses modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -33,13 +33,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(n: int) -> list[np.ndarray]:
-    if len(_powers[0]) < n:
-        size = max(n, 2 * SLICE_BYTES)
-        for k, base in enumerate((_BASE, _INVERSE)):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            _powers[k] = np.multiply.accumulate(table)
-    return _powers
+    """At least ``n`` powers of the base and of its inverse; those of usual slices are kept, longer ones are not."""
+    if len(_powers[0]) >= n:
+        return _powers
+    tables = []
+    for base in (_BASE, _INVERSE):
+        table = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
+        table[0] = 1
+        tables.append(np.multiply.accumulate(table))
+    if n <= 2 * SLICE_BYTES:
+        _powers[:] = tables
+    return tables
 
 
 @dataclass
@@ -131,6 +135,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
                 at, total = row, 0
             total += size
         yield batch.slice(at)
+    pa.default_memory_pool().release_unused()  # the next task on this worker may be of another kind
 
 
 def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
