@@ -168,6 +168,38 @@ def trend_eligible(open_col: Column, ma5: Column, ma10: Column) -> Column:
     return F.coalesce(~(open_col < F.greatest(ma5, ma10)), F.lit(True))
 
 
+def next_session_levels(bars: DataFrame) -> DataFrame:
+    """What the session after each symbol's latest bar needs, all but its open.
+
+    The coming target is the open plus ``half_range``, and a coin's stop the
+    lesser of the open and ``low29``. Only the latest bars of a symbol are
+    gathered; columns that do not apply to its venue are null.
+    """
+    recent = Window.partitionBy("symbol").orderBy(F.desc("session"))
+    age = F.col("_age")
+    latest = (bars.withColumn("_age", F.row_number().over(recent)).where(age < V.COIN_STOP_BARS))
+
+    def newest(value) -> Column:
+        return F.max(F.when(age == 1, value))
+
+    def closes(n: int, fn) -> Column:
+        return F.when(F.count(F.lit(1)) >= n, fn(F.when(age <= n, F.col("close"))))
+
+    high, low = F.col("high"), F.col("low")
+    span = F.when(F.col("venue") == "us", F.bround(high, 4) - F.bround(low, 4)).otherwise(high - low)
+    coin = F.col("venue") == "coin"
+    return latest.groupBy("symbol", "venue").agg(
+        newest(F.col("session")).alias("last_session"),
+        newest(F.lit(V.BREAKOUT_K) * span).cast(LEVEL).alias("half_range"),
+        closes(V.COIN_MA_SHORT, F.avg).cast(LEVEL).alias("ma5"),
+        closes(V.COIN_MA_LONG, F.avg).cast(LEVEL).alias("ma10"),
+        F.min("low").cast(DEC).alias("low29"),
+        closes(V.LIVE_MA_BARS - 1, F.sum).cast(DEC).alias("sum4"),
+    ).select("symbol", "venue", "last_session", "half_range",
+             *[F.when(coin, F.col(c)).alias(c) for c in ("ma5", "ma10", "low29")],
+             F.when(~coin, F.col("sum4")).alias("sum4"))
+
+
 def breakout_levels(bars: DataFrame) -> DataFrame:
     """Target, averages, sum of closes, stop and trend eligibility of every bar.
 

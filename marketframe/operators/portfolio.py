@@ -68,14 +68,17 @@ def rebalance_plan(picks: DataFrame, quotas: DataFrame, holdings: DataFrame) ->
         .select(*PLAN_COLUMNS)
 
 
-def order_sequence(plan: DataFrame) -> DataFrame:
-    """Market orders per account: every sell first, then every buy, each by code."""
+def order_sequence(plan: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Market orders per account: every sell first, then every buy, each by code.
+
+    Plan columns named in ``carry`` are passed through.
+    """
     sides = F.explode(F.array(
         F.struct(F.lit("sell").alias("side"), F.lit(0).alias("_o"), F.col("sell_qty").alias("qty")),
         F.struct(F.lit("buy").alias("side"), F.lit(1).alias("_o"), F.col("buy_qty").alias("qty"))))
-    orders = plan.select("snapshot", "account", "code", sides.alias("s")) \
-                 .select("snapshot", "account", "code", "s.*").where(F.col("qty") > 0)
+    orders = plan.select("snapshot", "account", "code", *carry, sides.alias("s")) \
+                 .select("snapshot", "account", "code", *carry, "s.*").where(F.col("qty") > 0)
     w = Window.partitionBy("snapshot", "account").orderBy("_o", "code")
     return orders.select("snapshot", "account", F.row_number().over(w).alias("order_no"), "side",
                          "code", F.col("qty").cast("long").alias("qty"),
-                         F.lit("market").alias("order_type"))
+                         F.lit("market").alias("order_type"), *carry)

@@ -11,7 +11,9 @@ task before its shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketframe.operators import backtests as BT
 from marketframe.operators import factors as FX
 from marketframe.plans.universe import build_universe_from_statements, largest_listing
 from marketframe.session import new_output_dir, reuse, use_utc
@@ -70,8 +72,10 @@ def factor_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_ranking(spark: SparkSession, tables_dir: str, division: str = "real",
                   carry: tuple[str, ...] = (), universe: DataFrame | None = None) -> DataFrame:
-    """The composite ranking of every snapshot (not stored)."""
-    bound = largest_listing(spark, tables_dir)
+    """The composite ranking of every snapshot (not stored), or of a given ``universe`` alone."""
+    if universe is None:
+        universe = ranked_universe(spark, tables_dir)
+    bound = universe.groupBy("snapshot").count().agg(F.max("count")).first()[0] or 0
     ranks = FX.factor_ranks(ratios(spark, tables_dir, division, carry, universe), carry, bound)
     return FX.composite_ranking(ranks, carry, bound)
 
@@ -95,3 +99,13 @@ def top_picks(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The twenty best composite ranks of every snapshot."""
     use_utc(spark)
     return FX.top_picks(build_ranking(spark, tables_dir), n)
+
+
+def ranking_backtest(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """Return of each snapshot's picks until the next snapshot, beside that of the whole universe."""
+    use_utc(spark)
+    universe = ranked_universe(spark, tables_dir)
+    quotes = read_table(spark, tables_dir, "quotes")
+    picks = FX.top_picks(build_ranking(spark, tables_dir, universe=universe), n)
+    return BT.ranking_returns(FX.refresh_universe(universe, quotes), picks, quotes,
+                              read_table(spark, tables_dir, "listings"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.operators import backtests as BT
+from marketframe.operators import bars as B
 from marketframe.operators import signals as S
 from marketframe.plans.accounts import build_watchlist_positions
-from marketframe.plans.levels import build_levels, session_ticks
+from marketframe.plans.levels import build_levels, level_bars, session_ticks
 from marketframe.operators.accounts import position_reconcile
-from marketframe.session import use_utc
+from marketframe.session import reuse, use_utc
 from marketframe.sources.tables import read_table
 
 CLOCK_COLUMNS = ["seq", "symbol", "venue", "ts", "local_date", "hhmm", "session", "phase"]
@@ -75,3 +77,11 @@ def coin_trend_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     positions = position_reconcile(build_watchlist_positions(spark, tables_dir))
     return S.coin_trend_gate(read_table(spark, tables_dir, "watchlist"),
                              build_levels(spark, tables_dir), positions)
+
+
+def breakout_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades and growth of the breakout rules on every symbol for ten range factors."""
+    use_utc(spark)
+    bars = reuse(spark, level_bars(spark, tables_dir))
+    ticks = S.session_clock(open_day_ticks(spark, tables_dir).drop("session"))
+    return BT.breakout_backtest(ticks, bars, reuse(spark, B.breakout_levels(bars)))

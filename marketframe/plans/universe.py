@@ -14,10 +14,17 @@ from marketframe import schemas
 from marketframe.functions.columns import pad_code
 from marketframe.operators import universe as U
 from marketframe.session import new_output_dir, use_utc
+from marketframe.sources.listing_files import parse_listing_files
 from marketframe.sources.sinks import append_snapshot
 from marketframe.sources.tables import read_snapshot_history, read_table
 
 
+def listing_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed listing rows of the raw Korean CSV downloads."""
+    use_utc(spark)
+    return parse_listing_files(read_table(spark, tables_dir, "listing_files"))
+
+
 def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.listing_clean(read_table(spark, tables_dir, "listings"))
 

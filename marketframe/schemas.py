@@ -76,6 +76,12 @@ HOLIDAYS = T.StructType([
     T.StructField("day", T.DateType()),
 ])
 
+LISTING_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("snapshot", T.StringType()),
+    T.StructField("body", T.BinaryType()),
+])
+
 TABLES = {
     "listings": LISTINGS,
     "statement_cells": STATEMENT_CELLS,
@@ -86,6 +92,7 @@ TABLES = {
     "watchlist": WATCHLIST,
     "account_responses": ACCOUNT_RESPONSES,
     "holidays": HOLIDAYS,
+    "listing_files": LISTING_FILES,
 }
 
 # Stored universe history, written partitioned by snapshot.

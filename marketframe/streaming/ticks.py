@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marketframe.operators.bars import BAR_COLUMNS, trade_order, with_session
+from marketframe.operators.bars import BAR_COLUMNS, next_session_levels as levels_from_bars, trade_order, with_session
 from marketframe.session import new_output_dir, use_utc
 from marketframe.sources.tables import read_ticks
 
@@ -143,3 +143,8 @@ def stream_daily_bars(spark: SparkSession, tables_dir: str, output_dir: str | No
     query = start_bar_stream(read_ticks(spark, tables_dir, streaming=True), f"{base}/stored", f"{base}/checkpoint")
     query.awaitTermination()
     return read_stream_bars(spark, f"{base}/stored")
+
+
+def next_session_levels(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored bars up to date with the tick stream and take the coming session's levels from them."""
+    return levels_from_bars(stream_daily_bars(spark, tables_dir, output_dir))

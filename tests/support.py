@@ -31,12 +31,14 @@ JOBS = {
     "composite_ranking": ranking.composite_ranking,
     "composite_ranking_integer": ranking.composite_ranking_integer,
     "top_picks": ranking.top_picks,
+    "ranking_backtest": ranking.ranking_backtest,
     "desk_holdings": accounts.desk_holdings,
     "desk_quotas": accounts.desk_quotas,
     "desk_valuation_check": accounts.desk_valuation_check,
     "liquidations": rebalance.liquidations,
     "rebalance_plan": rebalance.rebalance_plan,
     "order_sequence": rebalance.order_sequence,
+    "latest_rebalance": rebalance.latest_rebalance,
     "coin_balances": accounts.coin_balances,
     "equity_positions": accounts.equity_positions,
     "coin_equity": accounts.coin_equity,
@@ -48,6 +50,7 @@ JOBS = {
     "open_order_counts": accounts.open_order_counts,
     "tick_ingest": ticks.tick_ingest,
     "stream_daily_bars": ticks.stream_daily_bars,
+    "next_session_levels": ticks.next_session_levels,
     "hourly_status": status.hourly_status,
     "session_clock": signals.session_clock,
     "daily_bars_from_ticks": levels.daily_bars_from_ticks,
