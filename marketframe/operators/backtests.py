@@ -41,9 +41,11 @@ def ranking_returns(refreshed: DataFrame, picks: DataFrame, quotes: DataFrame, l
     returns = stocks.groupBy("snapshot", "next_snapshot").agg(
         F.count("_picked").alias("n_picks"), F.count(of_pick).alias("n_valued"),
         F.avg(of_pick).alias("picks_return"), F.avg("_return").alias("universe_return"))
-    # One row per snapshot by now, so a window over all of them is small.
-    so_far = Window.orderBy("snapshot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return returns.withColumn("growth", F.product(1 + F.coalesce("picks_return", F.lit(0.0))).over(so_far))
+    # One row per snapshot is left, so all of them fit one array.
+    all_rows = returns.agg(F.array_sort(F.collect_list(F.struct(*returns.columns))).alias("rows"))
+    growth = F.aggregate(F.slice("rows", F.lit(1), F.col("at") + 1), F.lit(1.0),
+                         lambda value, row: value * (1 + F.coalesce(row["picks_return"], F.lit(0.0))))
+    return all_rows.select("rows", F.posexplode("rows").alias("at", "row")).select("row.*", growth.alias("growth"))
 
 
 def factor_targets(bars: DataFrame, factors: tuple[Decimal, ...]) -> DataFrame:
