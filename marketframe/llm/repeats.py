@@ -10,8 +10,10 @@ only words that the automaton doesn't know yet are added to it. The reference
 grows with the corpus, so its shards are built where their stretches arrive
 instead of being broadcast.
 
-Runs that very many documents share are dealt out over several shards first.
-What is new in each of them then meets in a second pass.
+Runs that very many documents share, or that share their first document with
+very many others, are dealt out over several shards. What is new in each of
+them is then compared window by window: only equal windows meet, and of these
+only the earliest place is kept.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ from marketframe.session import reuse
 
 WINDOW = 20
 RUN = 6
-SHARD_OCCURRENCES = 500  # occurrences of a run that go to one shard in the first pass
+SHARD_OCCURRENCES = 500  # occurrences of one run that go to one shard
+SHARD_TOTAL = 8000  # occurrences of all runs that go to one shard
 
 
 class SuffixAutomaton:
@@ -159,6 +162,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 STRETCH = "home long, spread int, salt int, id long, row long, start int, words binary"
 FOUND = f"{STRETCH}, end int"
+WINDOWS = "home long, window long, id long, row long, start int"
 
 
 def _stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,6 +199,32 @@ def _through_automata(stretches: DataFrame) -> DataFrame:
     return stretches.repartition(parts, *shard).sortWithinPartitions(*shard, "id", "row", "start").mapInArrow(_stream, FOUND)
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and place of each window in the given stretches."""
+    for batch in batches:
+        found = [run_hashes(np.frombuffer(words, np.uint64), WINDOW) for words in batch.column("words").to_pylist()]
+        many = np.array([len(f) for f in found], np.int64)
+        start, owner = expand(batch.column("start").to_numpy().astype(np.int64), many)
+        home, id_, row = (batch.column(c).take(pa.array(owner)) for c in ("home", "id", "row"))
+        window = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([home, pa.array(window), id_, row, pa.array(start.astype(np.int32))],
+                                         ["home", "window", "id", "row", "start"])
+
+
+def _later_windows(stretches: DataFrame) -> DataFrame:
+    """Ranges (row, start, end) of the windows that an earlier place in ``stretches`` has too.
+
+    Equal windows have the same run, and so the same home. No group of them is
+    gathered: the earliest place is a minimum, taken before the shuffle too.
+    """
+    windows = stretches.select("home", "id", "row", "start", "words").mapInArrow(_windows, WINDOWS)
+    place = F.struct("id", "row", "start")
+    first = windows.groupBy("home", "window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = reuse(stretches.sparkSession, first.select("home", "window", "first"))
+    return windows.join(if_small(first, F.lit(5)), ["home", "window"]).where(place > F.col("first")).select(
+        "row", "start", (F.col("start") + WINDOW).alias("end"))
+
+
 def repeated_ranges(rows: DataFrame) -> DataFrame:
     """Word ranges of ``rows`` (id, digest, text) whose windows occur earlier: id, digest, ranges.
 
@@ -210,9 +240,10 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
         "id", "digest", F.lit(0).alias("start"), F.lit((1 << 31) - 1).alias("end")).distinct()
     firsts = marks.join(if_small(first.select("first.row")), "row", "left_semi")
     runs = firsts.select("row", F.explode(F.arrays_zip("runs", "places")).alias("run")).select("row", "run.runs", "run.places")
-    spread = (F.lit(1) + F.floor(F.col("n") / SHARD_OCCURRENCES)).cast("int")
-    shared = reuse(spark, runs.groupBy("runs").agg(F.min("row").alias("home"), F.count(F.lit(1)).alias("n"))
-                   .where("n > 1").select("runs", "home", spread.alias("spread")))
+    shared = reuse(spark, runs.groupBy("runs").agg(F.min("row").alias("home"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    full = reuse(spark, shared.groupBy("home").agg(F.sum("n").alias("total")).where(F.col("total") > SHARD_TOTAL))
+    shards = F.greatest(F.col("n") / SHARD_OCCURRENCES, F.col("total") / SHARD_TOTAL)  # without a total, by n alone
+    shared = shared.join(if_small(full), "home", "left").select("runs", "home", (F.lit(1) + F.floor(shards)).cast("int").alias("spread"))
     shared = runs.join(shared, "runs").select(
         "row", F.struct(F.col("places").alias("place"), "home", "spread",
                         F.pmod(F.xxhash64("row"), "spread").cast("int").alias("salt")).alias("run"))
@@ -221,8 +252,8 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
     stretches = rows.join(shared, ["id", "digest"]).select("id", "row", "text", "shared").mapInArrow(
         _stretches, STRETCH)
     found = reuse(spark, _through_automata(stretches))
-    again = _through_automata(found.where("words is not null").drop("end").withColumn("salt", F.lit(0)))
-    ranges = found.where("end is not null").unionByName(again.where("end is not null")).select("row", "start", "end")
+    later = _later_windows(found.where("words is not null"))
+    ranges = found.where("end is not null").select("row", "start", "end").unionByName(later)
     ranges = ranges.join(marks.select("row", "id", "digest"), "row").select("id", "digest", "start", "end").unionByName(copies)
     return ranges.groupBy("id", "digest").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 

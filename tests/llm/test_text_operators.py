@@ -51,10 +51,10 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert jaccard.drop_near_duplicates(docs, 3, 80).columns == docs.columns
 
 
-def test_repeated_passages_equal_a_scan_of_all_windows(docs, monkeypatch):
-    monkeypatch.setattr(repeats, "SHARD_OCCURRENCES", 10)
-    seen, want = set(), {}
-    for r in sorted(docs.collect(), key=lambda r: r.doc_id):
+def without_repeats(rows):
+    """Words, removed words and kept text of each document, from a scan of all windows."""
+    seen, out = set(), {}
+    for r in sorted(rows, key=lambda r: r.doc_id):
         words = WORD.findall(r.text or "")
         keep = [True] * len(words)
         for at in range(len(words) - 19):
@@ -62,8 +62,36 @@ def test_repeated_passages_equal_a_scan_of_all_windows(docs, monkeypatch):
             if window in seen:
                 keep[at:at + 20] = [False] * 20
             seen.add(window)
-        want[r.doc_id] = (len(words), keep.count(False), " ".join(w for w, k in zip(words, keep, strict=True) if k))
-    assert {r[0]: tuple(r[1:]) for r in repeats.remove_repeats(docs).collect()} == want
+        out[r.doc_id] = (len(words), keep.count(False), " ".join(w for w, k in zip(words, keep, strict=True) if k))
+    return out
+
+
+def test_repeated_passages_equal_a_scan_of_all_windows(docs, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_OCCURRENCES", 10)
+    assert {r[0]: tuple(r[1:]) for r in repeats.remove_repeats(docs).collect()} == without_repeats(docs.collect())
+
+
+def test_common_passages_never_meet_in_one_shard(spark, monkeypatch):
+    """A line and a passage in every text, and a first text of which each other one has a piece."""
+    rng = random.Random(8)
+
+    def words(n):
+        return [str(rng.randrange(10 ** 9)) for _ in range(n)]
+
+    line, passage, first = words(12), words(30), words(4000)
+    texts = [first] + [words(25) + line + words(25) + passage + words(25) + first[i * 10:i * 10 + 25] for i in range(390)]
+    rows = spark.createDataFrame(rows_of([" ".join(t) for t in texts]), SCHEMA).repartition(4)
+    sizes, through = [], repeats._through_automata
+
+    def measured(stretches):
+        sizes.extend(r["count"] for r in stretches.groupBy("home", "spread", "salt").count().collect())
+        return through(stretches)
+
+    monkeypatch.setattr(repeats, "_through_automata", measured)
+    monkeypatch.setattr(repeats, "SHARD_OCCURRENCES", 20)
+    monkeypatch.setattr(repeats, "SHARD_TOTAL", 100, raising=False)
+    assert {r[0]: tuple(r[1:]) for r in repeats.remove_repeats(rows).collect()} == without_repeats(rows.collect())
+    assert max(sizes) < 130
 
 
 def test_exact_copies(docs):
