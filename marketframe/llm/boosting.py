@@ -51,14 +51,13 @@ def _best_split(x: np.ndarray, slope: np.ndarray, bend: np.ndarray, cuts: list[n
     return out
 
 
-def fit(x: np.ndarray, y: np.ndarray, precision: float) -> BoostedTrees:
-    """Fit on four fifths of the rows and set the thresholds on the rest.
+def fit(x: np.ndarray, y: np.ndarray, held: np.ndarray, precision: float) -> BoostedTrees:
+    """Fit on the rows that are not ``held`` out and set the thresholds on those that are.
 
     The first feature is a row's class. Each class has its own threshold, the
     least one from which on at least ``precision`` of its held-out rows are
     positive; without any such, nothing of the class is selected.
     """
-    held = np.arange(len(x)) % 5 == 0
     all_x, all_y, x, y = x, y, x[~held], y[~held]
     share = (y.sum() + 0.5) / (len(y) + 1)
     model = BoostedTrees(float(np.log(share / (1 - share))))

@@ -2,15 +2,17 @@
 
 Strict patterns with checks give the base spans, which always count. Looser
 generators propose more: addresses written out in words, numbers with other
-separators or lengths. Boosted trees judge these by their format and context.
-They learn from the base spans: a proposal is a positive example if it covers
-one. The checks themselves (Luhn, ranges of numbers) are no features, so the
-trees learn what such data look like and not the rule that found them.
+separators or lengths. Boosted trees judge those apart from the base spans by
+their format, their context and whether their digits can be right. They learn
+from base spans that are written in looser formats where they stand: a proposal
+is a positive example if it covers one of these, and a negative one otherwise.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,7 @@ from marketframe.llm.words import short_batches, slices
 KINDS = ("email", "ip", "card", "phone")
 TRAIN_ROWS = 20_000
 PRECISION = 0.98
-FEATURES = 25
+FEATURES = 26
 
 # A match can only begin where a run of its first characters begins, so each run is read once.
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -34,8 +36,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?+[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-# Proposals: written-out addresses, and digits with any usual separators.
-_SPELLED = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}+ ?[(\[{]? ?(?:at|AT|@) ?[)\]}]? ?[\w-]{1,64}+(?: ?[(\[{]? ?(?:dot|DOT|\.) ?[)\]}]? ?[\w-]{2,64}+)++")
+# Proposals: written-out addresses (which end with their sentence), and digits with any usual separators.
+_SPELLED = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}+ ?[(\[{]? ?(?:(?:at|AT)(?!\w)|@) ?[)\]}]? ?[\w-]{1,64}+(?: ?[(\[{]? ?(?:(?:dot|DOT)(?!\w)|\.(?! [A-Z])) ?[)\]}]? ?[\w-]{2,64}+)++")
 _NUMBER = re.compile(r"(?<![0-9+])\+?[0-9](?:[ ().,/:-]{0,2}+[0-9])++")
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
@@ -50,6 +52,10 @@ def _digits(text: str) -> str:
     return "".join(_DIGIT.findall(text))
 
 
+def _in_range(address: str) -> bool:
+    return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in address.split("."))
+
+
 def base_spans(text: str) -> list[Span]:
     """Spans of the strict patterns, leftmost and not overlapping within a kind; a match that fails its check is passed over."""
     out, done, at = [], 0, text.find("@")
@@ -64,7 +70,7 @@ def base_spans(text: str) -> list[Span]:
             done = max(done, start)
         at = text.find("@", max(at + 1, done))
     if _DIGIT.search(text):
-        out += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        out += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if _in_range(m[0])]
         out += [(m.start(), 2, m.end()) for m in _CARD.finditer(text) if 12 <= len(d := _digits(m[0])) <= 19 and _luhn(d)]
         out += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return sorted(out)
@@ -73,7 +79,7 @@ def base_spans(text: str) -> list[Span]:
 def proposals(text: str) -> list[Span]:
     """Spans that may be personal data; they can overlap each other and the base spans."""
     out = []
-    if "@" in text or " at" in text or "AT" in text or "(at" in text or "[at" in text:
+    if "@" in text or " at" in text or "AT" in text or "(at" in text or "[at" in text or "{at" in text:
         out += [(m.start(), 0, m.end()) for m in _SPELLED.finditer(text)]
     if _DIGIT.search(text):
         for m in _NUMBER.finditer(text):
@@ -87,6 +93,51 @@ def proposals(text: str) -> list[Span]:
     return out
 
 
+def _looser(kind: int, body: str, rng: random.Random) -> str:
+    """The same personal data in a format that the strict patterns pass over."""
+    if kind == 0:
+        at, dot = rng.choice(((" at ", " dot "), (" at ", "."), (" AT ", " DOT "), (" (at) ", " (dot) "), ("(at)", "."), ("[at]", "[dot]"), (" @ ", ".")))
+        name, domain = body.split("@", 1)
+        return name + at + domain.replace(".", dot)
+    if kind == 1:
+        return body.replace(".", rng.choice((". ", " .")))
+    if kind == 2:
+        digits = _digits(body)
+        return rng.choice((".", "/", "  ", " -", ", ")).join(digits[k:k + 4] for k in range(0, len(digits), 4))
+    groups = re.findall(r"[0-9]+", body)
+    if rng.random() < 0.5 and sum(map(len, groups[1:])) >= 7:  # without the country's code
+        groups = [rng.choice(("", "0")) + groups[1], *groups[2:]]
+    elif rng.random() < 0.5:
+        return rng.choice(("", "00")) + body[1:].lstrip(" ().-")
+    return rng.choice((" ", "-", ".", "/")).join(groups)
+
+
+def loosened(text: str, base: list[Span]) -> tuple[str, list[Span]]:
+    """The text with its base spans in looser formats, and where these stand in it."""
+    rng, out, spans, size, done = random.Random(text), [], [], 0, 0
+    for start, kind, end in base:
+        if start < done:
+            continue
+        body = _looser(kind, text[start:end], rng)
+        size += start - done
+        spans.append((size, kind, size + len(body)))
+        out += [text[done:start], body]
+        size, done = size + len(body), end
+    return "".join([*out, text[done:]]), spans
+
+
+def examples(text: str) -> tuple[list[list[float]], list[bool]]:
+    """Proposals of the kind that is judged later, apart from base spans, and whether they are personal data."""
+    text, loose = loosened(text, base_spans(text))
+    found = _apart(text, base_spans(text))
+    return [describe(text, p) for p in found], [_overlap(p, loose, True) for p in found]
+
+
+def _plausible(kind: int, body: str) -> bool:
+    """Whether the digits of a card number or an IP address can be right."""
+    return _luhn(_digits(body)) if kind == 2 else kind != 1 or _in_range(".".join(re.findall(r"[0-9]+", body)))
+
+
 def describe(text: str, span: Span) -> list[float]:
     """Format of a span and what stands around it, in ``FEATURES`` numbers."""
     start, kind, end = span
@@ -98,35 +149,43 @@ def describe(text: str, span: Span) -> list[float]:
         len(set("".join(groups))), body[0] == "+", body[0] == "0", body.count("@"), body.count("."), body.count("-"), body.count(" "),
         body.count("("), body.count(","), body.count("/"), body.count(":"), sum(c.isalpha() for c in body), near.isalnum(), near.isspace(),
         (after[:1] or " ").isalnum(), sum(c.isdigit() for c in before + after), before.rstrip()[-1:] in (":", "=", "\"", "#"),
-        before.rstrip()[-1:] == ".", sum(c.isupper() for c in before)]
+        before.rstrip()[-1:] == ".", sum(c.isupper() for c in before), _plausible(kind, text[start:end])]
 
 
 def _overlap(span: Span, others: list[Span], same_kind: bool) -> bool:
     return any(span[0] < o[2] and o[0] < span[2] and (not same_kind or o[1] == span[1]) for o in others)
 
 
+def _apart(text: str, base: list[Span]) -> list[Span]:
+    return [p for p in proposals(text) if not _overlap(p, base, False)]
+
+
 def train(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", train_rows: int = TRAIN_ROWS,
           precision: float = PRECISION) -> BoostedTrees:
-    """Fit the trees on the proposals in about ``train_rows`` documents."""
+    """Fit the trees on the proposals in about ``train_rows`` documents.
+
+    A kind needs some 250 base spans there to show the ``precision`` on those
+    held out; with fewer, only its base spans are found.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            x, y = [], []
+            x, y, held = [], [], []
             for text in batch.column("text").to_pylist():
-                if found := proposals(text or ""):
-                    base = base_spans(text)
-                    x += [describe(text, p) for p in found]
-                    y += [_overlap(p, base, True) for p in found]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.bool_())], ["x", "y"])
+                described, personal = examples(text or "")
+                x += described
+                y += personal
+                held += [zlib.crc32((text or "").encode()) % 5 == 0] * len(personal)  # copies of a text stay together
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.bool_()), pa.array(held, pa.bool_())], ["x", "y", "held"])
 
-    rows = bounded_sample(docs, id_col, train_rows).select(F.col(text_col).alias("text")).mapInArrow(run, "x array<double>, y boolean").toArrow()
+    rows = bounded_sample(docs, id_col, train_rows).select(F.col(text_col).alias("text")).mapInArrow(run, "x array<double>, y boolean, held boolean").toArrow()
     x = np.array(rows["x"].to_pylist(), np.float64).reshape(-1, FEATURES)
-    return fit(x, np.array(rows["y"].to_pylist(), np.float64), precision)
+    return fit(x, np.array(rows["y"].to_pylist(), np.float64), np.array(rows["held"].to_pylist(), bool), precision)
 
 
 def all_spans(text: str, base: list[Span], model: BoostedTrees) -> list[Span]:
     """Base spans and the selected proposals apart from them, the likeliest first where proposals overlap."""
-    more = [p for p in proposals(text) if not _overlap(p, base, False)]
+    more = _apart(text, base)
     if not more:
         return base
     x = np.array([describe(text, p) for p in more], np.float64)

@@ -151,6 +151,33 @@ def test_personal_data_patterns():
         assert personal.base_spans(text) == sorted(want)
 
 
+def test_personal_data_in_looser_formats(spark):
+    rng = random.Random(6)
+
+    def number(n):
+        return "".join(rng.choice("123456789") for _ in range(n))
+
+    def card(right=True):
+        digits = "4" + number(14)
+        check = next(c for c in "0123456789" if personal._luhn(digits + c) == right)
+        return digits + check
+
+    def words():
+        return " ".join(rng.choice(("we", "met", "at", "noon", "the", "list", "of", "goods", "on")) for _ in range(6))
+
+    # All addresses and numbers are made up for the test.
+    strict = [" ".join([words(), f"ann.{number(2)}@mail.example.com", words(), f"+1 (2{number(2)}) 555-{number(4)}", words(), card(), words(),
+                        f"10.{rng.randrange(256)}.{rng.randrange(256)}.7", words(), card(right=False), words(), f"2024-10-{number(2)} 12:{number(2)}:00", words()])
+              for _ in range(500)]
+    model = personal.train(spark.createDataFrame(rows_of(strict), SCHEMA))
+    loose = {"email": "jane.12 at example dot com", "phone": "258-555-9170", "card": "4111.1111.1111.1111", "ip": "10. 20. 30. 7"}
+    texts = [f"we met at noon {body} on the list" for body in loose.values()]
+    texts += [f"we met at noon {body} on the list" for body in (card(right=False), "2024-10-12 12:34:00", "at the list. Goods")]
+    found = personal.find_personal_data(spark.createDataFrame(rows_of(texts), SCHEMA), model).orderBy("doc_id").collect()
+    assert not any(r.base_spans for r in found)
+    assert [[(s.kind, t[s.start:s.end]) for s in r.spans] for r, t in zip(found, texts, strict=True)] == [[kv] for kv in loose.items()] + [[]] * 3
+
+
 def test_fingerprints(docs):
     found = fingerprints.add_fingerprints(docs, fingerprints.window_rarity(docs), compare={"same": ("fingerprint", "fingerprint")}).collect()
     by_text = {}
