@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import exact_dedup, jaccard, language, mixing, packing, personal, quality, repeats, warc
+from marketframe.llm import bpe, exact_dedup, jaccard, language, mixing, packing, personal, quality, repeats, warc
 from marketframe.session import new_output_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -89,3 +89,11 @@ def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document a mix by source weights takes."""
     return mixing.mix_plan(documents(spark, tables_dir))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of each document and the text decoded from them, as digests."""
+    tokens = bpe.decode(bpe.encode(documents(spark, tables_dir), tokenizer_file()), tokenizer_file())
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                         F.sha2("text", 256).alias("decoded_sha256"))
