@@ -1,10 +1,11 @@
 """Encode and decode texts with a byte-level BPE vocabulary through a table of distinct words.
 
 Texts are cut into words where the tokenizer starts a new piece anyway, so the
-ids of the words in a row are the ids of the text. Each distinct word is
-encoded once: the most frequent words of a sample before all others, as a table
-of bounded size that every task holds; the remaining ones where all their
-occurrences meet. Their ids then return to the texts by position.
+ids of the words in a row are the ids of the text. Words that recur are encoded
+once for the whole corpus, as a table of bounded size that every task joins to
+its words by position. Words that the table lacks are too rare to gain from a
+shuffle to a common place and back; they are encoded where they stand, once for
+all texts of a slice.
 """
 
 from __future__ import annotations
@@ -18,11 +19,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from marketframe.llm.small import bounded_sample
 from marketframe.llm.words import expand, hashes, short_batches, slices, text_of
@@ -216,15 +215,6 @@ def word_table(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", tex
     return WordTable(kept["word"].cast(pa.string()), ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64))
 
 
-def _squeezed(numbers: np.ndarray) -> bytes:
-    """Word numbers in few bytes: their lowest bytes, then the next ones, and so on."""
-    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unsqueezed(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<i4").ravel()
-
-
 def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
            table: WordTable | None = None) -> DataFrame:
     """Token ids of every text, as the tokenizer gives them without adding special tokens.
@@ -235,62 +225,16 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     columns are ignored.
     """
     table = table or word_table(docs, tokenizer_file, id_col, text_col)
-    text = F.col(text_col)
-    docs = docs.select(F.xxhash64(text).alias("a"), F.xxhash64(id_col, text).alias("b"), F.col(id_col).alias("id"), text.alias("text"))
+    docs = docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias("_text"))
     short_batches(docs.sparkSession)
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            cut = encoder(tokenizer_file).cut(batch.column("text"))
-            numbers, first = table.numbers(cut.hashes), cut.first.tolist()
-            squeezed = [_squeezed(numbers[a:b]) for a, b in zip(first, first[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(squeezed, pa.binary())], ["a", "b", "id", "numbers"])
-
-    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            cut = encoder(tokenizer_file).cut(batch.column("text"))
-            rest = np.flatnonzero(table.numbers(cut.hashes) == MISSING)
-            place, row = expand(np.zeros(batch.num_rows, np.int64), np.diff(np.searchsorted(rest, cut.first)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "_text"):
+            ids, bounds = encoder(tokenizer_file).encode(batch.column("_text"), table)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a").take(pa.array(row)), batch.column("b").take(pa.array(row)), pa.array(place.astype(np.int32)),
-                 pa.array(cut.words(rest), pa.binary())], ["a", "b", "place", "word"])
+                [batch.column(0), pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids))], [id_col, "ids"])
 
-    def encode_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, last_ids = None, []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            words = batch.column("word").dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            new = distinct[1:] if distinct[0] == last else distinct
-            ids = [last_ids] * (len(distinct) - len(new)) + encoder(tokenizer_file).ids(new)
-            last, last_ids = distinct[-1], ids[-1]
-            ids = pa.array(ids, pa.list_(pa.int32())).take(words.indices)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], ids], ["a", "b", "place", "ids"])
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "numbers", 1 << 17):
-            rows = [_unsqueezed(x) for x in batch.column("numbers").to_pylist()]
-            first = np.concatenate([[0], np.cumsum([len(x) for x in rows])])
-            numbers = np.concatenate(rows)
-            missing = np.flatnonzero(numbers == MISSING)
-            given = batch.column("given")
-            row = np.repeat(np.arange(len(given)), pc.fill_null(pc.list_value_length(given), 0).to_numpy())
-            given = given.flatten()
-            places, ids = given.field("place").to_numpy(), given.field("ids")
-            numbers[missing[np.searchsorted(missing, first[row]) + places]] = len(table.bounds) - 1 + np.arange(len(row))
-            sizes = pc.list_value_length(ids).to_numpy()
-            found, before = in_a_row(table, numbers, ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(before[first].astype(np.int32), pa.array(found))], [id_col, "ids"])
-
-    id_type = docs.schema["id"].dataType
-    rest = docs.select("a", "b", "text").mapInArrow(missing, "a long, b long, place int, word binary")
-    rest = rest.repartition("word").sortWithinPartitions("word").mapInArrow(encode_rest, "a long, b long, place int, ids array<int>")
-    given = rest.groupBy("a", "b").agg(F.collect_list(F.struct("place", "ids")).alias("given"))
-    numbered = docs.mapInArrow(number, StructType([*docs.select("a", "b", "id").schema, StructField("numbers", BinaryType())]))
-    ids = StructType([StructField(id_col, id_type), StructField("ids", ArrayType(IntegerType()))])
-    return numbered.join(given, ["a", "b"], "left").select("id", "numbers", "given").mapInArrow(fill, ids)
+    return docs.mapInArrow(run, StructType([docs.schema[id_col], StructField("ids", ArrayType(IntegerType()))]))
 
 
 def decode(tokens: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:

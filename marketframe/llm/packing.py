@@ -9,8 +9,6 @@ gets one record on each side.
 
 from __future__ import annotations
 
-import functools
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -20,85 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.words import hashes, short_batches, slices, text_of
+from marketframe.llm.bpe import encoder, word_table
+from marketframe.llm.words import short_batches, slices
 from marketframe.session import new_output_dir
 
 END_ID = 1
-CACHED_RUNS = 200_000
-# First bytes of characters that can be blanks beyond ASCII: a run of blanks must stay in one piece.
-WIDE_BLANKS = (0xC2, 0xE1, 0xE2, 0xE3)
-
-
-class RunEncoder:
-    """Token ids of many texts, each distinct run of characters encoded once.
-
-    A text is cut before every space that a visible character follows. Byte-level
-    BPE starts a new piece there anyway, so the ids of the runs are the ids of
-    the text. Ids of ``CACHED_RUNS`` runs are remembered from slice to slice.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.spaced[i] = token.startswith("Ġ")
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.asarray(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, runs: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of new runs. Runs with their only space in front are encoded in one go, as each starts a token."""
-        plain = [r for r in runs if r[:1] == b" " and r.count(b" ") == 1]
-        mixed = [r for r in runs if r[:1] != b" " or r.count(b" ") != 1]
-        new = {r: ids.tobytes() for r, ids in zip(mixed, self._ids([r.decode() for r in mixed]), strict=True)}
-        for at in range(0, len(plain), 2000):
-            some = plain[at:at + 2000]
-            ids = self._ids([b"".join(some).decode()])[0]
-            cuts = np.append(np.flatnonzero(self.spaced[ids]), len(ids))
-            if len(cuts) != len(some) + 1:
-                new |= {r: x.tobytes() for r, x in zip(some, self._ids([r.decode() for r in some]), strict=True)}
-                continue
-            raw, cuts = ids.tobytes(), (cuts * 4).tolist()
-            new |= {r: raw[a:b] for r, a, b in zip(some, cuts, cuts[1:], strict=False)}
-        if len(self.known) < CACHED_RUNS:
-            self.known |= new
-        return new
-
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, each text's followed by ``END_ID``, and where each text starts."""
-        text = text_of(column)
-        data, offsets = text.data, text.offsets
-        after = np.append(data[1:], np.uint8(0)) if len(data) else data
-        cut = (data == 32) & (after > 32) & ~np.isin(after, WIDE_BLANKS)
-        filled = offsets[:-1][np.diff(offsets) > 0]
-        cut[filled] = True
-        last = offsets[1:][np.diff(offsets) > 0] - 1
-        cut[last] &= np.isin(last, filled)
-        start = np.flatnonzero(cut)
-        end = np.append(start[1:], len(data))[:len(start)]
-        _, where, of = np.unique(hashes(text.running(), start, end), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        runs = [raw[a:b] for a, b in zip(start[where].tolist(), end[where].tolist(), strict=True)]
-        new = self._learn([r for r in runs if r not in self.known])
-        ids = [self.known[r] if r in self.known else new[r] for r in runs]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        table = np.frombuffer(b"".join(ids), "<u4")
-        begins = np.cumsum(sizes) - sizes
-        many = sizes[of]
-        total = np.concatenate([[0], np.cumsum(many)])
-        at = np.repeat(begins[of] - total[:-1], many) + np.arange(total[-1])
-        bounds = total[np.searchsorted(start, offsets)]
-        return np.insert(table[at], bounds[1:], END_ID), bounds + np.arange(len(bounds))
-
-
-@functools.cache
-def _encoder(path: str) -> RunEncoder:
-    return RunEncoder(path)
 
 
 def tokenise(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -106,12 +30,14 @@ def tokenise(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
 
     The rows are stored in the work folder first, as later sums rely on their order.
     """
+    table = word_table(docs, tokenizer_file, id_col, text_col)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, encoder = TaskContext.get().partitionId(), 0, _encoder(tokenizer_file)
+        part, before = TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
-            ids, bounds = encoder.encode(batch.column("text"))
+            ids, bounds = encoder(tokenizer_file).encode(batch.column("text"), table)
+            ids, bounds = np.insert(ids, bounds[1:], END_ID), bounds + np.arange(len(bounds))
             raw = pa.py_buffer(np.ascontiguousarray(ids, "<u4"))
             binary = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(bounds * 4), raw])
             yield pa.RecordBatch.from_arrays(
