@@ -125,9 +125,12 @@ def piece_bytes(tokenizer: "Tokenizer") -> list[bytes]:
 
 
 class WordEncoder:
-    """Cuts texts into words and encodes words by the tokenizer in ``path``."""
+    """Cuts texts into words and encodes words by the tokenizer in ``path``.
 
-    def __init__(self, path: str):
+    Without ``special_tokens``, their strings in a text are like any other.
+    """
+
+    def __init__(self, path: str, special_tokens: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         import tiktoken
         from tokenizers import Tokenizer
@@ -136,7 +139,9 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.special = re.compile(b"|".join(re.escape(t.encode()) for t in added.values())) if added else None
+        self.tokenizer.encode_special_tokens = not special_tokens
+        found = b"|".join(re.escape(t.encode()) for t in added.values())
+        self.special = re.compile(found) if found and special_tokens else None
         self.pieces = piece_bytes(self.tokenizer)
         ranks = {piece: i for i, piece in enumerate(self.pieces) if piece and i not in added}
         self.plain = tiktoken.Encoding("words", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={})
@@ -180,12 +185,12 @@ class WordEncoder:
 
 
 @functools.cache
-def encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def encoder(path: str, special_tokens: bool = True) -> WordEncoder:
+    return WordEncoder(path, special_tokens)
 
 
 def word_table(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-               sample_rows: int = SAMPLE_ROWS, words: int = TABLE_WORDS) -> WordTable:
+               sample_rows: int = SAMPLE_ROWS, words: int = TABLE_WORDS, special_tokens: bool = True) -> WordTable:
     """The ``words`` most frequent words of about ``sample_rows`` documents, with their ids.
 
     The sample only decides which words are looked up in the table; ids never
@@ -196,14 +201,14 @@ def word_table(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", tex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 22):
-            cut = encoder(tokenizer_file).cut(batch.column("text"))
+            cut = encoder(tokenizer_file, special_tokens).cut(batch.column("text"))
             _, where, many = np.unique(cut.hashes, return_index=True, return_counts=True)
             short = (cut.end - cut.start)[where] <= TABLE_WORD_BYTES
             yield pa.RecordBatch.from_arrays([pa.array(cut.words(where[short]), pa.binary()), pa.array(many[short])], ["word", "n"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = encoder(tokenizer_file).ids(batch.column("word").to_pylist())
+            ids = encoder(tokenizer_file, special_tokens).ids(batch.column("word").to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], ["word", "n", "ids"])
 
     counts = sample.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))

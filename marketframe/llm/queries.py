@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, exact_dedup, jaccard, language, mixing, packing, personal, quality, repeats, warc
+from marketframe.llm import alignment, bpe, exact_dedup, jaccard, language, mixing, packing, personal, quality, repeats, warc
 from marketframe.session import new_output_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +98,12 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its links are."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+    found = alignment.align_tokens(documents(spark, tables_dir), tokenizer_file(), pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return alignment.count_links(found.select("doc_id", *alignment.COUNTS, digest, "links")).select(
+        "doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
