@@ -73,7 +73,7 @@ def equity_trades(ticks: DataFrame, targets: DataFrame) -> DataFrame:
     kept = D.equity_candidates(lowest, no_reports).join(targets, ["symbol", "session"])
     tested = kept.withColumn("t", F.explode("targets")).withColumn(
         "entry", F.coalesce(F.col("entry") & (F.col("price") >= F.col("t.target")), F.lit(False)))
-    return D.decide(_per_factor(tested, D.TICK), "equity", unit=Decimal(1))
+    return D.decide_each(_per_factor(tested, D.TICK), "equity", Decimal(1))
 
 
 def coin_trades(ticks: DataFrame, levels: DataFrame, factors: tuple[Decimal, ...]) -> DataFrame:
@@ -99,7 +99,7 @@ def coin_trades(ticks: DataFrame, levels: DataFrame, factors: tuple[Decimal, ...
     ends = (D.coin_session_events(levels, ticks).where(F.col("ord") == D.LIQUIDATION)
             .withColumn("seq", F.lit(-1)).withColumn("k", F.explode(F.array(*[F.lit(k).cast("decimal(2,1)") for k in factors]))))
     events = _per_factor(entries, D.TICK).unionByName(_per_factor(ends, D.LIQUIDATION, "k"))
-    return D.decide(events, "coin", unit=Decimal(1))
+    return D.decide_each(events, "coin", Decimal(1))
 
 
 def trade_results(decisions: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The position-tracking decision jobs.
 
-The Spark jobs keep only ticks that can change a position and replay them per
-(account, symbol) in partitions. The brute-force check here replays every
+The Spark jobs keep only ticks that can change a position and replay them once
+per symbol, for all accounts together. The brute-force check here replays every
 tick of every watching account in one plain Python loop, with the entry,
 stop and close flags computed here, and must give exactly the same decisions.
 Worked cases pin the rules themselves.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from collections import Counter, defaultdict
 from decimal import ROUND_DOWN, Decimal
 from types import SimpleNamespace
@@ -253,9 +254,40 @@ def test_coin_sessions_replayed_apart_start_from_the_right_state(spark, answer_t
             "entry boolean, stop boolean")
     events = D.coin_events(no_candidates, D.coin_session_events(levels, ticks), reports, budgets, watchlist)
     split = sorted(tuple(r) for r in D.decide(events, "coin").collect())
-    whole_events = [e for e in events.collect() if e.seq != D.SEED_SEQ]
+    whole_events = [SimpleNamespace(**e.asDict() | {"account": "acct"}) for e in events.collect() if e.seq != D.SEED_SEQ]
     whole_events.sort(key=lambda e: (e.account, e.symbol, e.ts, e.ord, e.seq))
     whole = sorted(D.replay(whole_events, D.coin_step))
     assert split == whole
     trend = [d for d in whole if d[7] == "trend"]
     assert bool(trend) == held_next
+
+
+def test_shared_ticks_decide_as_each_account_alone():
+    """Made-up ticks and answers of many accounts, in one book and account by account."""
+    rng = random.Random(2)
+    for kind in ("equity", "coin"):
+        accounts, shared, alone = [f"a{i}" for i in range(30)], [], []
+        for t in range(1500):
+            if rng.random() < 0.3:
+                ev = {"account": rng.choice(accounts), "ord": D.REPORT, "qty": Decimal(rng.choice([0, 0, 5])),
+                      "avg_price": Decimal(rng.choice([0, 90, 100, 110])), "budget": Decimal(rng.choice([0, 50, 95, 1000]))}
+            else:
+                trading = kind == "coin" or rng.random() < 0.9
+                ev = {"ord": rng.choice([D.SESSION_START, D.LIQUIDATION, *[D.TICK] * 40]) if kind == "coin" else D.TICK,
+                      "price": Decimal(rng.randrange(85, 115)), "trading": trading, "eligible": rng.random() < 0.5,
+                      "entry": rng.random() < 0.3, "stop": rng.random() < 0.2, "close": not trading and rng.random() < 0.5}
+            ev |= {"symbol": "X", "ts": t, "seq": t}
+            shared.append(_event(**ev))
+            alone += [_event(**ev | {"account": a}) for a in ([ev["account"]] if "account" in ev else accounts)]
+        book = D.Book(D.STEPS[kind], *D.ACTS[kind])
+        got = Counter(d for ev in shared for d in book.apply(ev))
+        assert got == Counter(D.replay(_sorted(alone), D.STEPS[kind])) and got.total() > 100
+
+
+def test_rows_to_replay_do_not_grow_with_watchers(spark):
+    """Made-up watchlists: a tick is replayed once, or once for each shard of a symbol with very many watchers."""
+    ticks = spark.range(20).selectExpr("'X' symbol", "'kr' venue", "id seq", f"{D.TICK} ord")
+    ticks = D.as_events(ticks, ticks.columns)
+    for watchers, shards in ((1, 1), (100, 1), (101, 2)):
+        watchlist = spark.range(watchers).selectExpr("cast(id as string) account", "'X' symbol", "'kr' venue")
+        assert D.add_shards(ticks, watchlist, 100).count() == 20 * shards
