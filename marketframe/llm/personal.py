@@ -13,6 +13,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -130,7 +131,8 @@ def examples(text: str) -> tuple[list[list[float]], list[bool]]:
     """Proposals of the kind that is judged later, apart from base spans, and whether they are personal data."""
     text, loose = loosened(text, base_spans(text))
     found = _apart(text, base_spans(text))
-    return [describe(text, p) for p in found], [_overlap(p, loose, True) for p in found]
+    covered = [Covered([s for s in loose if s[1] == kind]) for kind in range(len(KINDS))]
+    return [describe(text, p) for p in found], [covered[p[1]].meets(p) for p in found]
 
 
 def _plausible(kind: int, body: str) -> bool:
@@ -152,12 +154,33 @@ def describe(text: str, span: Span) -> list[float]:
         before.rstrip()[-1:] == ".", sum(c.isupper() for c in before), _plausible(kind, text[start:end])]
 
 
-def _overlap(span: Span, others: list[Span], same_kind: bool) -> bool:
-    return any(span[0] < o[2] and o[0] < span[2] and (not same_kind or o[1] == span[1]) for o in others)
+class Covered:
+    """Parts of a text that spans cover, as ordered ranges without overlap."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, _, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, span: Span) -> bool:
+        at = bisect_right(self.ends, span[0])
+        return at < len(self.ends) and self.starts[at] < span[2]
+
+    def add(self, span: Span) -> None:
+        """Cover a span that meets no other."""
+        at = bisect_right(self.ends, span[0])
+        self.starts.insert(at, span[0])
+        self.ends.insert(at, span[2])
 
 
 def _apart(text: str, base: list[Span]) -> list[Span]:
-    return [p for p in proposals(text) if not _overlap(p, base, False)]
+    covered = Covered(base)
+    return [p for p in proposals(text) if not covered.meets(p)]
 
 
 def train(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", train_rows: int = TRAIN_ROWS,
@@ -191,9 +214,10 @@ def all_spans(text: str, base: list[Span], model: BoostedTrees) -> list[Span]:
     x = np.array([describe(text, p) for p in more], np.float64)
     likely = model.probability(x)
     chosen = model.select(x, likely)
-    taken: list[Span] = []
+    taken, covered = [], Covered([])
     for k in np.argsort(-likely, kind="stable"):
-        if chosen[k] and not _overlap(more[k], taken, False):
+        if chosen[k] and not covered.meets(more[k]):
+            covered.add(more[k])
             taken.append(more[k])
     return sorted(base + taken)
 

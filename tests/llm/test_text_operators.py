@@ -220,3 +220,20 @@ def test_empty_tables(docs):
     assert mixing.mix_plan(none).count() == language.predict_languages(none, language.train(none)).count() == 0
     assert quality.score_quality(none, quality.train(none.withColumnRenamed("lang", "quality"))).count() == 0
     assert personal.find_personal_data(none, personal.train(none)).count() == 0
+
+
+def test_spans_that_meet_others_are_found_by_one_sweep():
+    rng = random.Random(9)
+    for _ in range(200):
+        spans = [(a, 0, a + rng.randrange(1, 9)) for a in rng.choices(range(60), k=rng.randrange(8))]
+        covered = personal.Covered(spans)
+        for start in range(60):
+            span = (start, 1, start + rng.randrange(1, 6))
+            assert covered.meets(span) == any(span[0] < s[2] and s[0] < span[2] for s in spans)
+
+
+def test_texts_full_of_addresses_take_no_quadratic_time():
+    """A made-up text of 100,000 addresses; comparing all pairs would take minutes."""
+    text = " ".join(f"10.{i % 250}.{i % 99}.7" for i in range(100_000))
+    base = personal.base_spans(text)
+    assert len(base) == 100_000 and not personal._apart(text, base)
