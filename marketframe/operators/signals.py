@@ -112,6 +112,17 @@ def spread_over_sessions(intervals: DataFrame, last_session: Column) -> DataFram
         *intervals.columns, F.explode(F.sequence(start, end)).alias("session"))
 
 
+def ticks_below_a_stop(ticks: DataFrame, holdings: DataFrame, fraction=V.EQUITY_STOP_FRACTION) -> DataFrame:
+    """Ticks below the highest stop of their symbol and session.
+
+    One price per symbol and session decides whether any account's stop can
+    be met, so most ticks are dropped before they meet the accounts.
+    """
+    keys = ["symbol", "venue", "session"]
+    highest = holdings.groupBy(*keys).agg(F.max("avg_price").alias("_dearest"))
+    return ticks.join(highest, keys).where(F.col("price") < F.lit(fraction) * F.col("_dearest")).drop("_dearest")
+
+
 def equity_stop_ticks(ticks: DataFrame, positions: DataFrame, watchlist: DataFrame,
                       fraction=V.EQUITY_STOP_FRACTION) -> DataFrame:
     """(account, tick) pairs where a reported equity holding is below its stop.
@@ -126,7 +137,7 @@ def equity_stop_ticks(ticks: DataFrame, positions: DataFrame, watchlist: DataFra
     trading = ticks.where(F.col("venue").isin("kr", "us") & (F.col("phase") == "trading"))
     last_session = trading.agg(F.max("session")).scalar()
     pieces = spread_over_sessions(held, last_session)
-    joined = trading.join(pieces, ["symbol", "venue", "session"])
+    joined = ticks_below_a_stop(trading, pieces, fraction).join(pieces, ["symbol", "venue", "session"])
     inside = (F.col("valid_from") <= F.col("ts")) & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
     below = F.col("price") < F.lit(fraction) * F.col("avg_price")
     return joined.where(inside & below).select("account", "seq", "symbol", "venue", "ts", "price",

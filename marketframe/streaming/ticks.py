@@ -1,10 +1,11 @@
 """Streaming tick jobs: land the feed, and keep daily bars up to date.
 
 A tick may arrive any time late and may be delivered again any time later, so
-no watermark decides what counts. Each micro-batch is compared with the ticks
-already stored for the sessions it touches, and only trades that are new to
-them are added. A batch writes partitions of its own, which a replay after a
-failure overwrites, so nothing is lost and nothing counts twice.
+no watermark decides what counts. For each session, bitmaps record which trade
+numbers are stored; a micro-batch reads those of the sessions it touches, never
+the ticks, and adds only trades that are new to them. A batch writes partitions
+of its own, which a replay after a failure overwrites, so nothing is lost and
+nothing counts twice.
 
 Daily bars are merged from the partial bars of the new trades of every batch;
 a late trade adds a partial bar that corrects its day.
@@ -12,6 +13,9 @@ a late trade adds a partial bar that corrects its day.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +39,13 @@ LANDED_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+SEEN_SCHEMA = T.StructType([
+    T.StructField("bucket", T.LongType()),
+    T.StructField("bits", T.BinaryType()),
+    T.StructField("session", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 PARTIAL_BAR_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("session", T.DateType()),
@@ -60,20 +71,32 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def land_batch(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Store the ticks of a micro-batch that no earlier batch has stored, and return them.
+@contextmanager
+def new_ticks(batch: DataFrame, batch_id: int, path: str) -> Iterator[DataFrame]:
+    """The ticks of a micro-batch that no earlier batch has stored; the batch is computed once."""
+    ticks = with_session(batch).dropDuplicates(["seq"]).persist()
+    try:
+        days = [r["session"] for r in ticks.select("session").distinct().collect()]
+        seen = _stored(batch.sparkSession, f"{path}/seen", SEEN_SCHEMA).where(F.col("session").isin(days) & (F.col("batch_id") != batch_id))
+        seen = seen.groupBy("session", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+        place = F.bitmap_bit_position("seq")
+        byte = F.conv(F.hex(F.expr("substring(bits, int(bitmap_bit_position(seq) div 8) + 1, 1)")), 16, 10).cast("long")
+        stored = F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("long")) > 0, F.lit(False))
+        yield ticks.withColumn("bucket", F.bitmap_bucket_number("seq")).join(seen, ["session", "bucket"], "left").where(~stored).select(*TICK_COLUMNS)
+    finally:
+        ticks.unpersist()
+
+
+def land_ticks(new: DataFrame, batch_id: int, path: str) -> None:
+    """Store new ticks and then their numbers, as partitions of this micro-batch.
 
-    Only the sessions in the batch are read back, by partition pruning. The
-    rebalance hint gives a session as many files as its size calls for.
+    The rebalance hint gives a session as many files as its size calls for.
     """
-    spark = batch.sparkSession
-    ticks = with_session(batch).dropDuplicates(["seq"])
-    days = [r["session"] for r in ticks.select("session").distinct().collect()]
-    known = _stored(spark, path, LANDED_SCHEMA).where(F.col("session").isin(days) & (F.col("batch_id") != batch_id))
-    new = ticks.join(known.select("seq"), "seq", "left_anti").select(*TICK_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
-    (new.hint("rebalance", "venue", "session").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("venue", "session", "batch_id").parquet(path))
-    return _stored(spark, path, LANDED_SCHEMA).where(F.col("session").isin(days) & (F.col("batch_id") == batch_id))
+    numbers = new.groupBy("session", F.bitmap_bucket_number("seq").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("bits"))
+    for rows, keys, name in ((new, ("venue", "session"), "ticks"), (numbers, ("session",), "seen")):
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", *keys)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys, "batch_id").parquet(f"{path}/{name}")
 
 
 def _start(stream: DataFrame, write_batch, checkpoint_path: str, available_now: bool) -> StreamingQuery:
@@ -84,24 +107,25 @@ def _start(stream: DataFrame, write_batch, checkpoint_path: str, available_now:
 
 def start_tick_ingest(stream: DataFrame, output_path: str, checkpoint_path: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Land distinct ticks as Parquet partitioned by venue, session and micro-batch."""
+    """Land distinct ticks under ``output_path``, partitioned by venue, session and micro-batch."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, batch_id, output_path)
+        with new_ticks(batch, batch_id, output_path) as new:
+            land_ticks(new, batch_id, output_path)
 
     return _start(stream, write_batch, checkpoint_path, available_now)
 
 
 def read_landed_ticks(spark: SparkSession, path: str) -> DataFrame:
-    return _stored(spark, path, LANDED_SCHEMA).select(*TICK_COLUMNS)
+    return _stored(spark, f"{path}/ticks", LANDED_SCHEMA).select(*TICK_COLUMNS)
 
 
 def tick_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the ingest stream over the landed tick files and return what it stored."""
     use_utc(spark)
     base = output_dir or new_output_dir(spark, "tick-ingest")
-    query = start_tick_ingest(read_ticks(spark, tables_dir, streaming=True), f"{base}/ticks", f"{base}/checkpoint")
+    query = start_tick_ingest(read_ticks(spark, tables_dir, streaming=True), f"{base}/stored", f"{base}/checkpoint")
     query.awaitTermination()
-    return read_landed_ticks(spark, f"{base}/ticks")
+    return read_landed_ticks(spark, f"{base}/stored")
 
 
 def partial_bars(ticks: DataFrame) -> DataFrame:
@@ -125,8 +149,9 @@ def start_bar_stream(stream: DataFrame, output_path: str, checkpoint_path: str,
                      available_now: bool = True) -> StreamingQuery:
     """Land the ticks and keep partial bars of each micro-batch's new ones under ``output_path``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = land_batch(batch, batch_id, f"{output_path}/ticks")
-        partial_bars(new).write.mode("overwrite").parquet(f"{output_path}/bars/batch_id={batch_id}")
+        with new_ticks(batch, batch_id, output_path) as new:
+            land_ticks(new, batch_id, output_path)
+            partial_bars(new).write.mode("overwrite").parquet(f"{output_path}/bars/batch_id={batch_id}")
 
     return _start(stream, write_batch, checkpoint_path, available_now)
 

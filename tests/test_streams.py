@@ -75,3 +75,21 @@ def test_stream_bars_restart_equals_batch_bars(spark, data_root, scratch):
     got = Counter(tuple(r) for r in ST.read_stream_bars(spark, f"{out}/parts").collect())
     want = Counter(tuple(r) for r in levels.daily_bars_from_ticks(spark, tables_dir).collect())
     assert got == want
+
+
+def test_stored_ticks_are_told_by_bitmaps_alone(spark, scratch):
+    """Made-up ticks: the second batch repeats some of the first, and reads no stored tick."""
+    def batch(first, last):
+        return spark.range(first, last).selectExpr(
+            "id seq", "'KRW-X' symbol", "'coin' venue", "timestamp'2026-01-05' + make_interval(0, 0, 0, id % 3) ts",
+            "cast(id as decimal(20,8)) price", "timestamp'2026-01-09' received_at")
+
+    with ST.new_ticks(batch(0, 40_000), 0, scratch) as new:
+        ST.land_ticks(new, 0, scratch)
+    for _ in range(2):  # the second time as after a failure
+        with ST.new_ticks(batch(32_000, 70_000), 1, scratch) as new:
+            assert [r.seq for r in new.select("seq").sort("seq").collect()] == list(range(40_000, 70_000))
+            files = new.inputFiles()
+            assert files and not any("/ticks/" in f for f in files)
+            ST.land_ticks(new, 1, scratch)
+    assert sorted(r.seq for r in ST.read_landed_ticks(spark, scratch).collect()) == list(range(70_000))
