@@ -1,8 +1,8 @@
 """Parse stored indicator HTML pages into rows and cells.
 
-The pages are flat HTML tables, so the parse is a handful of regular
-expressions and higher-order array functions evaluated inside Spark; each page
-is handled on its own, with no shuffle and no Python on the executors.
+The pages are HTML tables, so the parse is a handful of regular expressions
+and higher-order array functions evaluated inside Spark; each page is handled
+on its own, with no shuffle and no Python on the executors.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ _REFERENCE_RE = r"^&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 # The standard names; a hard space reads as a space.
 _NAMED = {**{name: chr(code) for name, code in name2codepoint.items()}, "apos": "'", "nbsp": " "}
 
-_TABLE_RE = r"(?is)<table\b.*?(?:</table\s*>|$)"
+_OPENS_RE, _CLOSES_RE = r"(?i)^<table\b", r"(?i)^</table\s*>"
 _CELL_RE = r"(?is)<t[dh]\b.*?(?=<t[dh]\b|</tr|$)"
 
 
@@ -53,6 +53,26 @@ def decode_references(text: Column) -> Column:
     return F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")
 
 
+def table_at(html: Column, number: int) -> tuple[Column, Column]:
+    """How many tables a page has, and the ``number``-th one (from 1) up to its own end tag.
+
+    Tables count in the order in which they open, those inside others too. A
+    table without an end tag runs to the end of the page.
+    """
+    pieces = F.split(html, r"(?i)(?=<table\b|</table\s*>)")
+    opened = F.filter(F.transform(pieces, lambda p, i: F.when(p.rlike(_OPENS_RE), i)), lambda i: i.isNotNull())
+
+    def add(found: Column, piece: Column) -> Column:
+        depth = found["depth"] + F.when(piece.rlike(_OPENS_RE), 1).when(piece.rlike(_CLOSES_RE), -1).otherwise(0)
+        text = F.when(depth > 0, F.concat(found["text"], piece)).otherwise(found["text"])
+        ended = (found["depth"] == 0) & (found["text"] != "")
+        return F.when(ended, found).otherwise(F.struct(depth.alias("depth"), text.alias("text")))
+
+    rest = F.slice(pieces, F.get(opened, number - 1) + 1, F.size(pieces))
+    table = F.aggregate(rest, F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), add)["text"]
+    return F.size(opened), table
+
+
 def parse_indicator_pages(pages: DataFrame) -> DataFrame:
     """Add the parsed fourth table of each page.
 
@@ -65,9 +85,8 @@ def parse_indicator_pages(pages: DataFrame) -> DataFrame:
     """
     is_error = F.col("html").contains(ERROR_PAGE_MARKER)
     html = F.replace(F.col("html"), F.lit(UNIT_SUFFIX), F.lit(""))
-    tables = F.when(~is_error, F.regexp_extract_all(html, F.lit(_TABLE_RE), 0))
-    n_tables = F.coalesce(F.size(tables), F.lit(0))
-    fourth = F.when(n_tables >= 4, F.get(tables, 3))
+    n_tables, fourth = table_at(F.when(~is_error, html), 4)
+    n_tables = F.coalesce(n_tables, F.lit(0))
     # The content of each row runs from its '<tr' to the next one.
     chunks = F.slice(F.split(fourth, r"(?i)<tr\b"), 2, 1 << 30)
     data_rows = F.filter(chunks, lambda r: r.rlike(r"(?i)<td\b"))

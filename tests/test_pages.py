@@ -10,6 +10,7 @@ import pytest
 
 from marketframe.plans import universe
 from marketframe.plans.oracle import load_reference_sql
+from marketframe.sources.pages import parse_indicator_pages
 from tests.support import canon_rows, diff, duck
 
 LABELS = {"eps": "EPS", "bps": "BPS", "cfps": "CFPS", "sps": "SPS"}
@@ -134,3 +135,14 @@ def test_universe_from_pages_and_flags(spark, tables_dir):
     assert got == canon_rows(want.elements()), diff(got, canon_rows(want.elements()))
     got_flags = canon_rows(universe.incomplete_fundamentals(spark, tables_dir).collect())
     assert got_flags == flags, diff(got_flags, flags)
+
+
+def test_tables_inside_others_count_where_they_open(spark):
+    """A made-up page whose second table holds the third, and whose fourth one holds a fifth."""
+    def table(name, inside=""):
+        return f"<TABLE class=x><tr><td>{name}</td><td>{inside}1</td></tr></TABLE > between "
+
+    page = table("a") + table("b", table("c")) + table("d", table("e")) + table("f")
+    rows = spark.createDataFrame([(page,), (table("a") * 3,), (None,), ("<table>" * 3 + "<table><tr><td>open<td>2",)], "html string")
+    got = [(r.n_tables, [c.label for c in r.rows] if r.rows is not None else None) for r in parse_indicator_pages(rows).collect()]
+    assert got == [(6, ["d", "e"]), (3, None), (0, None), (4, ["open"])]
