@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.columns import (pad_code, snapshot_time,
                                            trunc_toward_zero, unsigned_price)
 from marketframe.operators.bars import trade_order
-from marketframe.operators.ranks import bucketed_rank
+from marketframe.operators.ranks import average_rank
 
 FACTORS = {"per": "eps", "pbr": "bps", "pcr": "cfps", "psr": "sps"}
 
@@ -121,7 +121,7 @@ def valuation_ratios(refreshed_universe: DataFrame, division: str = "real",
                                      *[ratio(v).alias(k) for k, v in FACTORS.items()], *carry)
 
 
-def factor_ranks(ratios: DataFrame, carry: tuple[str, ...] = (), largest_group: int | None = None) -> DataFrame:
+def factor_ranks(ratios: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Average rank of each positive ratio within (snapshot, factor).
 
     Each factor is filtered on its own (null, NaN and non-positive ratios
@@ -129,11 +129,10 @@ def factor_ranks(ratios: DataFrame, carry: tuple[str, ...] = (), largest_group:
     """
     long = ratios.unpivot(["snapshot", "code", "name", *carry], list(FACTORS), "factor", "ratio")
     valid = long.where(F.col("ratio").isNotNull() & ~F.isnan("ratio") & (F.col("ratio") > 0))
-    return bucketed_rank(valid, ["snapshot", "factor"], "ratio", "average", "rank",
-                         largest_group=largest_group)
+    return average_rank(valid, ["snapshot", "factor"], "ratio", "rank")
 
 
-def composite_ranking(ranks: DataFrame, carry: tuple[str, ...] = (), largest_group: int | None = None) -> DataFrame:
+def composite_ranking(ranks: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Stocks ranked on all four factors, their rank sum and its average rank."""
     aggs = []
     for f in FACTORS:
@@ -145,8 +144,7 @@ def composite_ranking(ranks: DataFrame, carry: tuple[str, ...] = (), largest_gro
                      F.count(F.lit(1)).alias("_n"), *aggs)
                 .where(F.col("_n") == len(FACTORS)))
     rank_sum = sum(F.col(f"rank_{f}") for f in FACTORS)
-    return (bucketed_rank(combined.withColumn("rank_sum", rank_sum), ["snapshot"], "rank_sum", "average",
-                          "rank_total", largest_group=largest_group)
+    return (average_rank(combined.withColumn("rank_sum", rank_sum), ["snapshot"], "rank_sum", "rank_total")
             .select("snapshot", "code", "name", *FACTORS, *[f"rank_{f}" for f in FACTORS],
                     "rank_sum", "rank_total", *carry))
 

@@ -1,21 +1,10 @@
-"""Exact ranks within groups, computed in parallel pieces of each group.
+"""Exact ranks within groups, whatever a group's size.
 
-A window partitioned by the group alone (a snapshot, a snapshot and factor)
-puts each whole group into one task, however large it grows. Here each
-group is first cut into ordered buckets at approximate percentiles of the
-order value, computed with a mergeable sketch (``percentile_approx``). Equal
-values always share a bucket and every bucket holds only larger values than
-the one before, so a row's exact rank is its rank inside its (group, bucket)
-plus the number of rows in the group's earlier buckets. The percentiles only
-balance the buckets; the ranks are exact whatever they turn out to be.
-
-The split points (one row per group) and the bucket counts (one row per group
-and bucket) are small and bounded by groups times buckets, so both are
-broadcast.
-
-The number of buckets follows the data: one aggregate finds the largest
-group, and groups that fit in one bucket (the usual case for one market's
-listing) use a plain window partitioned by the group, which is cheaper.
+A window over a whole group would put it into one task. Here a group is cut
+into pieces by a fixed function that keeps the order of its values. A row's
+place is its place in its own piece plus the rows of all earlier pieces. A
+piece depends on the row alone, so a task that is run again after a lost
+executor gives the same places. Group keys must not be null.
 """
 
 from __future__ import annotations
@@ -23,70 +12,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target rows per window partition; groups larger than this are split.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Relative accuracy of the percentile sketch (higher is finer and larger).
-SKETCH_ACCURACY = 10000
-
-
-def bucketed_rank(df: DataFrame, by: list[str], value: str, method: str, out: str,
-                  then_by: tuple[Column, ...] = (), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                  group_size: str | None = None, largest_group: int | None = None) -> DataFrame:
-    """Add ``out``, the rank of ``value`` (ascending, nulls last) within each ``by`` group.
-
-    ``method`` is 'row_number' (ties broken by ``then_by``) or 'average' (tied
-    values share the mean of their positions). With ``group_size`` set, that
-    column holds the number of rows in the row's group. ``largest_group`` is
-    an upper bound on any group's size when the caller knows one (it saves
-    one pass over ``df``).
-    """
-    if method not in ("row_number", "average"):
-        raise ValueError(f"unknown rank method {method!r}")
-    largest = largest_group
-    if largest is None:
-        largest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    buckets = -(-largest // rows_per_bucket)
-    if buckets <= 1:
-        return _window_rank(df, by, value, method, out, then_by, group_size)
-    return _split_rank(df, by, value, method, out, then_by, buckets, group_size)
+# Pieces per factor of e: a piece of large numbers spans 0.4 % of their size.
+PIECES_PER_E = 256
+# Rows without a value are cut by the first characters of the column that orders them.
+PREFIX_LENGTH = 3
 
 
-def _rank_column(window: Window, method: str) -> Column:
-    if method == "row_number":
-        return F.row_number().over(window)
-    return (F.rank().over(window) + F.count(F.lit(1)).over(window)) / F.lit(2.0)
+def _piece(value: str) -> Column:
+    """A whole number that never falls as ``value`` rises; the greatest one for NaN and null."""
+    number = F.col(value).cast("double")
+    number = F.when(number.isNull() | F.isnan(number), F.lit(float("inf"))).otherwise(number)
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * PIECES_PER_E)
 
 
-def _window_rank(df, by, value, method, out, then_by, group_size):
-    """The rank from one window per group (the group fits in one task)."""
-    window = Window.partitionBy(*by).orderBy(F.asc_nulls_last(value), *then_by)
-    result = df.withColumn(out, _rank_column(window, method))
-    if group_size:
-        whole = Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        result = result.withColumn(group_size, F.count(F.lit(1)).over(whole))
-    return result
+def _with_earlier(df: DataFrame, by: list[str], place: Column, out: str, group_size: str) -> DataFrame:
+    """Add ``place``, counted within ``by`` and ``_piece``, plus the rows of the group's earlier pieces."""
+    group = Window.partitionBy(*by)
+    so_far = F.sum("_rows").over(group.orderBy("_piece").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pieces = df.groupBy(*by, "_piece").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *by, "_piece", (so_far - F.col("_rows")).alias("_earlier"), F.sum("_rows").over(group).alias(group_size))
+    placed = df.withColumn(out, place).join(pieces, [*by, "_piece"])
+    return placed.withColumn(out, F.col(out) + F.col("_earlier")).drop("_piece", "_earlier")
 
 
-def _split_rank(df, by, value, method, out, then_by, buckets, group_size):
-    """The rank from per-bucket windows plus each bucket's offset in its group."""
-    cuts = [i / buckets for i in range(1, buckets)]
-    splits = df.groupBy(*by).agg(
-        F.percentile_approx(value, cuts, max(SKETCH_ACCURACY, 4 * buckets)).alias("_splits"),
-        F.count(F.lit(1)).alias("_group_n"))
-    v = F.col(value)
-    bucket = F.when(v.isNull(), F.lit(buckets)).otherwise(
-        F.size(F.filter(F.col("_splits"), lambda s: s <= v)))
-    tagged = df.join(F.broadcast(splits), by, "left").withColumn("_bucket", bucket)
+def average_rank(df: DataFrame, by: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``, the rank of ``value`` within ``by``, nulls last; tied rows share the mean of their places."""
+    inside = Window.partitionBy(*by, "_piece").orderBy(F.asc_nulls_last(value))
+    place = (F.rank().over(inside) + F.count(F.lit(1)).over(inside)) / F.lit(2.0)
+    return _with_earlier(df.withColumn("_piece", _piece(value)), by, place, out, "_size").drop("_size")
 
-    sizes = tagged.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*by, "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
 
-    local = Window.partitionBy(*by, "_bucket").orderBy(F.asc_nulls_last(value), *then_by)
-    ranked = tagged.withColumn("_local", _rank_column(local, method)).join(F.broadcast(offsets), [*by, "_bucket"])
-    result = ranked.withColumn(out, F.col("_local") + F.col("_offset"))
-    if method == "row_number":
-        result = result.withColumn(out, F.col(out).cast("int"))
-    if group_size:
-        result = result.withColumnRenamed("_group_n", group_size)
-    return result.drop("_splits", "_group_n", "_bucket", "_local", "_offset")
+def row_places(df: DataFrame, by: list[str], value: str, then_by: str, out: str, group_size: str) -> DataFrame:
+    """Add ``out``, each row's place from 1 by ``value`` (nulls last) and the text ``then_by``, and its group's size."""
+    prefix = F.when(F.col(value).isNull(), F.substring(then_by, 1, PREFIX_LENGTH))
+    inside = Window.partitionBy(*by, "_piece").orderBy(F.asc_nulls_last(value), then_by)
+    pieces = df.withColumn("_piece", F.struct(_piece(value), F.col(value).isNull(), F.coalesce(prefix, F.lit(""))))
+    return _with_earlier(pieces, by, F.row_number().over(inside), out, group_size).withColumn(out, F.col(out).cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import pad_code
-from marketframe.operators.ranks import bucketed_rank
+from marketframe.operators.ranks import row_places
 from marketframe.sources.pages import has_label, labelled_cell, parse_indicator_pages
 
 LISTING_COLUMNS = ["snapshot", "code", "name", "price", "market_cap", "shares", "volume", "market"]
@@ -45,17 +45,14 @@ def listing_clean(listings: DataFrame) -> DataFrame:
             .dropDuplicates(["snapshot", "code"]))
 
 
-def small_cap_universe(clean: DataFrame, fraction: float = 0.2, largest_group: int | None = None) -> DataFrame:
+def small_cap_universe(clean: DataFrame, fraction: float = 0.2) -> DataFrame:
     """Per snapshot, the smallest ``fraction`` of stocks by market cap, plus one.
 
     Rows are ordered by market cap (nulls last) and code; the first
     floor(fraction * n) + 1 are kept, with ``cut_rank`` their 1-based place.
-    The places are exact row numbers computed in parallel buckets of each
-    snapshot, so no task has to hold a whole listing. ``largest_group`` bounds
-    the rows of any one snapshot, when known.
+    No task has to hold a whole listing.
     """
-    ranked = bucketed_rank(clean, ["snapshot"], "market_cap", "row_number", "cut_rank",
-                           then_by=(F.asc("code"),), group_size="_n", largest_group=largest_group)
+    ranked = row_places(clean, ["snapshot"], "market_cap", "code", "cut_rank", "_n")
     keep = F.floor(F.col("_n") * F.lit(Decimal(str(fraction)))) + 1
     return ranked.where(F.col("cut_rank") <= keep).select(*LISTING_COLUMNS, "cut_rank")
 

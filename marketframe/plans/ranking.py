@@ -3,7 +3,7 @@
 The universe comes from statements; each snapshot is ranked on its own. The
 universe is computed once per job and read back from the checkpoint folder.
 Factor and composite ranks are exact average ranks computed in parallel
-buckets of each snapshot (see ``operators.ranks``), so no task holds a whole
+pieces of each snapshot (see ``operators.ranks``), so no task holds a whole
 snapshot; the top picks use a per-snapshot top-k that keeps only n rows per
 task before its shuffle.
 """
@@ -11,11 +11,10 @@ task before its shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketframe.operators import backtests as BT
 from marketframe.operators import factors as FX
-from marketframe.plans.universe import build_universe_from_statements, largest_listing
+from marketframe.plans.universe import build_universe_from_statements
 from marketframe.session import new_output_dir, reuse, use_utc
 from marketframe.sources.sinks import replace_table
 from marketframe.sources.tables import read_table
@@ -66,7 +65,7 @@ def valuation_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
 def factor_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average rank of each stock's positive ratios, factor by factor."""
     use_utc(spark)
-    return FX.factor_ranks(ratios(spark, tables_dir), largest_group=largest_listing(spark, tables_dir)).select(
+    return FX.factor_ranks(ratios(spark, tables_dir)).select(
         "snapshot", "code", "factor", "ratio", "rank")
 
 
@@ -75,9 +74,7 @@ def build_ranking(spark: SparkSession, tables_dir: str, division: str = "real",
     """The composite ranking of every snapshot (not stored), or of a given ``universe`` alone."""
     if universe is None:
         universe = ranked_universe(spark, tables_dir)
-    bound = universe.groupBy("snapshot").count().agg(F.max("count")).first()[0] or 0
-    ranks = FX.factor_ranks(ratios(spark, tables_dir, division, carry, universe), carry, bound)
-    return FX.composite_ranking(ranks, carry, bound)
+    return FX.composite_ranking(FX.factor_ranks(ratios(spark, tables_dir, division, carry, universe), carry), carry)
 
 
 def composite_ranking(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
