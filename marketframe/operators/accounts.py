@@ -109,7 +109,7 @@ def _coin_cash(records: Column) -> Column:
                        .cast("decimal(30,8)"))
 
 
-def _exact_product(a: Column, b: Column) -> Column:
+def exact_product(a: Column, b: Column) -> Column:
     """a * b for decimal(20,8) values, kept to all 16 places.
 
     Spark narrows the scale of a product whose type would pass 38 digits, so
@@ -126,7 +126,7 @@ def _coin_cost(records: Column) -> Column:
     held = F.filter(records, lambda r: (r["currency"] != CASH_CURRENCY)
                     & (parse_decimal(r["avg_buy_price"]) != 0))
     return F.aggregate(held, F.lit(0).cast("decimal(37,16)"),
-                       lambda acc, r: (acc + F.coalesce(_exact_product(parse_decimal(r["balance"]),
+                       lambda acc, r: (acc + F.coalesce(exact_product(parse_decimal(r["balance"]),
                                                                       parse_decimal(r["avg_buy_price"])),
                                                         F.lit(0)))
                        .cast("decimal(37,16)"))

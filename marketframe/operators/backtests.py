@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from marketframe.functions.columns import pad_code
 from marketframe.operators import decisions as D
 from marketframe.operators.bars import breakout_target
-from marketframe.operators.factors import snapshot_windows, window_prices
+from marketframe.operators.factors import FACTORS, snapshot_windows, window_prices
+from marketframe.operators.ranks import average_rank, row_places
 from marketframe.operators.signals import coin_entry, coin_stop
 
 BREAKOUT_FACTORS = tuple(Decimal(i) / 10 for i in range(1, 11))
@@ -24,14 +25,12 @@ def ranking_returns(refreshed: DataFrame, picks: DataFrame, quotes: DataFrame, l
     either price missing or 0 has no return. The last snapshot gives no row.
     """
     windows = snapshot_windows(listings.select("snapshot"))
-    following = windows.select("snapshot", F.col("end").alias("start")).join(
-        F.broadcast(windows.select(F.col("snapshot").alias("next_snapshot"), "start")), "start").drop("start")
     quoted = window_prices(quotes, windows).select(
         F.col("snapshot").alias("next_snapshot"), "code", F.col("last_price").alias("_quoted"))
     listed = listings.groupBy(F.col("snapshot").alias("next_snapshot"), pad_code("code").alias("code")).agg(
         F.max("close").alias("_listed"))
     picked = picks.select("snapshot", "code", F.lit(True).alias("_picked"))
-    stocks = (refreshed.select("snapshot", "code", "last_price").join(F.broadcast(following), "snapshot")
+    stocks = (refreshed.select("snapshot", "code", "last_price").join(F.broadcast(next_snapshots(listings)), "snapshot")
               .join(F.broadcast(picked), ["snapshot", "code"], "left")
               .join(quoted, ["next_snapshot", "code"], "left")
               .join(listed, ["next_snapshot", "code"], "left"))
@@ -137,3 +136,50 @@ def breakout_backtest(ticks: DataFrame, bars: DataFrame, levels: DataFrame,
         "symbol", "venue", "k", F.coalesce("trades", F.lit(0)).cast("long").alias("trades"),
         F.coalesce("wins", F.lit(0)).cast("long").alias("wins"),
         F.coalesce("growth", F.lit(1.0)).alias("growth"), F.coalesce("max_drawdown", F.lit(0.0)).alias("max_drawdown"))
+
+
+def valued_stocks(stocks: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each stock's positive ratios, one row per factor, with its return until the next snapshot.
+
+    ``stocks`` hold price and per-share values. The return is null when the
+    next snapshot lists no positive close. The last snapshot gives no rows.
+    """
+    price = F.col("price")
+    ratios = stocks.select("snapshot", "code", "price", *[
+        F.when(F.col(v) != 0, price / F.col(v)).alias(k) for k, v in FACTORS.items()])
+    long = ratios.unpivot(["snapshot", "code", "price"], list(FACTORS), "factor", "ratio")
+    valid = long.where((price > 0) & (F.col("ratio") > 0) & (F.col("ratio") < float("inf")))
+    closes = listings.where(F.col("close") > 0).groupBy(
+        F.col("snapshot").alias("next_snapshot"), pad_code("code").alias("code")).agg(F.max("close").alias("_close"))
+    return (valid.join(F.broadcast(next_snapshots(listings)), "snapshot").join(closes, ["next_snapshot", "code"], "left")
+            .select("snapshot", "factor", "code", "ratio", (F.col("_close") / price - 1).alias("return")))
+
+
+def next_snapshots(listings: DataFrame) -> DataFrame:
+    """Each snapshot but the last with the one after it."""
+    windows = snapshot_windows(listings.select("snapshot"))
+    return windows.select("snapshot", F.col("end").alias("start")).join(
+        F.broadcast(windows.select(F.col("snapshot").alias("next_snapshot"), "start")), "start").drop("start")
+
+
+def factor_study(valued: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Returns of the cheapest and dearest fifth by each factor, and how far cheapness and return agree.
+
+    Stocks without a return are only counted. ``snapshots`` name those that
+    get a row for every factor, with or without stocks.
+    """
+    by = ["snapshot", "factor"]
+    lost = valued.groupBy(*by).agg(F.count_if(F.col("return").isNull()).alias("n_lost"))
+    ranked = row_places(valued.where(F.col("return").isNotNull()), by, "ratio", "code", "_place", "_n")
+    ranked = average_rank(average_rank(ranked, by, "ratio", "_ratio_rank"), by, "return", "_return_rank")
+    fifth = F.floor(F.col("_n") / 5)
+    varies = (F.min("_ratio_rank") < F.max("_ratio_rank")) & (F.min("_return_rank") < F.max("_return_rank"))
+    results = ranked.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("return").alias("mean_return"),
+        F.avg(F.when(F.col("_place") <= fifth, F.col("return"))).alias("cheap_return"),
+        F.avg(F.when(F.col("_place") > F.col("_n") - fifth, F.col("return"))).alias("dear_return"),
+        F.when(varies, F.round(F.corr("_ratio_rank", "_return_rank"), 6)).alias("rank_correlation"))
+    every = snapshots.select("snapshot", F.explode(F.array(*[F.lit(f) for f in FACTORS])).alias("factor"))
+    return every.join(lost, by, "left").join(results, by, "left").select(
+        *by, F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("n_lost", F.lit(0)).alias("n_lost"),
+        "mean_return", "cheap_return", "dear_return", "rank_correlation")

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-from marketframe.plans import accounts, levels, ranking, rebalance, signals, universe
+from marketframe.plans import accounts, levels, ranking, rebalance, reviews, signals, universe
 from marketframe.schemas import TABLES
 from marketframe.streaming import status, ticks
 
@@ -68,6 +68,11 @@ JOBS = {
     "coin_entry_stop_ticks": signals.coin_entry_stop_ticks,
     "equity_stop_ticks": signals.equity_stop_ticks,
     "coin_trend_gate": signals.coin_trend_gate,
+    "feed_audit": reviews.feed_audit,
+    "entry_slippage": reviews.entry_slippage,
+    "factor_study": reviews.factor_study,
+    "account_profit": reviews.account_profit,
+    "account_risk": reviews.account_risk,
 }
 
 

@@ -12,7 +12,7 @@ from marketframe.sources.pages import cell_text
 
 def test_coin_cost_keeps_every_digit(spark):
     row = spark.createDataFrame([(Decimal("10000000000.00000001"), Decimal("0.50000001"))], "a decimal(20,8), b decimal(20,8)")
-    got = row.select(accounts._exact_product(F.col("a"), F.col("b"))).first()[0]
+    got = row.select(accounts.exact_product(F.col("a"), F.col("b"))).first()[0]
     assert got == Decimal("10000000000.00000001") * Decimal("0.50000001")
 
 
