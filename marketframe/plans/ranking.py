@@ -16,7 +16,7 @@ from marketframe.operators import backtests as BT
 from marketframe.operators import factors as FX
 from marketframe.plans.universe import build_universe_from_statements
 from marketframe.session import new_output_dir, reuse, use_utc
-from marketframe.sources.sinks import replace_table
+from marketframe.sources.sinks import read_replaced_table, replace_table
 from marketframe.sources.tables import read_table
 
 RANKING_COLUMNS = ["snapshot", "code", "name", "per", "pbr", "pcr", "psr", "rank_per", "rank_pbr",
@@ -83,7 +83,7 @@ def composite_ranking(spark: SparkSession, tables_dir: str, output_dir: str | No
     use_utc(spark)
     path = output_dir or new_output_dir(spark, "ranking")
     replace_table(build_ranking(spark, tables_dir, division), path)
-    return spark.read.parquet(path).select(*RANKING_COLUMNS)
+    return read_replaced_table(spark, path).select(*RANKING_COLUMNS)
 
 
 def composite_ranking_integer(spark: SparkSession, tables_dir: str,

@@ -16,7 +16,7 @@ from marketframe.operators import portfolio as PF
 from marketframe.plans.ranking import build_ranking, ranked_universe
 from marketframe.plans.universe import latest_snapshot_universe
 from marketframe.session import new_output_dir, use_utc
-from marketframe.sources.sinks import replace_table
+from marketframe.sources.sinks import read_replaced_table, replace_table
 from marketframe.sources.tables import read_table
 
 KEYS = ("snapshot", "account", "received_at")
@@ -56,8 +56,8 @@ def store_plan(picks: DataFrame, used: DataFrame, holdings: DataFrame, base: str
     """Replace the stored holdings, plan from them, replace the stored plan and read it back."""
     spark = picks.sparkSession
     replace_table(holdings, f"{base}/holdings")
-    replace_table(PF.rebalance_plan(picks, used, spark.read.parquet(f"{base}/holdings")), f"{base}/plan")
-    return spark.read.parquet(f"{base}/plan").select(*PF.PLAN_COLUMNS)
+    replace_table(PF.rebalance_plan(picks, used, read_replaced_table(spark, f"{base}/holdings")), f"{base}/plan")
+    return read_replaced_table(spark, f"{base}/plan").select(*PF.PLAN_COLUMNS)
 
 
 def rebalance_plan(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -87,7 +87,7 @@ def latest_rebalance(spark: SparkSession, tables_dir: str, history_dir: str | No
     base = output_dir or new_output_dir(spark, "latest-rebalance")
     universe = latest_snapshot_universe(spark, tables_dir, history_dir)
     replace_table(build_ranking(spark, tables_dir, carry=("last_price",), universe=universe), f"{base}/ranking")
-    picks = FX.top_picks(spark.read.parquet(f"{base}/ranking"), n, carry=("last_price",))
+    picks = FX.top_picks(read_replaced_table(spark, f"{base}/ranking"), n, carry=("last_price",))
     plan = store_plan(picks, *desk_state(spark, tables_dir, universe), base)
     return PF.order_sequence(plan, carry=("name", "price")).select(
         "snapshot", "account", "order_no", "side", "code", "name", "order_type", "qty", "price",

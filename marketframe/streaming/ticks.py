@@ -8,7 +8,9 @@ of its own, which a replay after a failure overwrites, so nothing is lost and
 nothing counts twice.
 
 Daily bars are merged from the partial bars of the new trades of every batch;
-a late trade adds a partial bar that corrects its day.
+a late trade adds a partial bar that corrects its day. Now and then the partial
+bars of all earlier batches are stored as one table with one row per day, so a
+read opens that table and the few batches after it.
 """
 
 from __future__ import annotations
@@ -24,8 +26,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.operators.bars import BAR_COLUMNS, next_session_levels as levels_from_bars, trade_order, with_session
 from marketframe.session import new_output_dir, use_utc
+from marketframe.sources.sinks import current_version, read_replaced_table, replace_table
 from marketframe.sources.tables import read_ticks
 
+# Batches between two times that partial bars are merged into one table.
+COMPACT_EVERY = 50
+
 TICK_COLUMNS = ["seq", "symbol", "venue", "ts", "price", "received_at", "session"]
 
 LANDED_SCHEMA = T.StructType([
@@ -138,17 +144,38 @@ def partial_bars(ticks: DataFrame) -> DataFrame:
 
 
 def merge_partial_bars(parts: DataFrame) -> DataFrame:
-    """Bars from partial bars: earliest first trade, latest last trade, extremes and counts."""
+    """One partial bar per day: earliest first trade, latest last trade, extremes and counts."""
     return parts.groupBy("symbol", "session", "venue").agg(
-        F.min_by("open", "first").alias("open"), F.max_by("close", "last").alias("close"),
-        F.max("high").alias("high"), F.min("low").alias("low"),
-        F.sum("n_ticks").alias("n_ticks")).select(*BAR_COLUMNS)
+        F.min("first").alias("first"), F.min_by("open", "first").alias("open"),
+        F.max("last").alias("last"), F.max_by("close", "last").alias("close"),
+        F.max("high").alias("high"), F.min("low").alias("low"), F.sum("n_ticks").alias("n_ticks"))
+
+
+def stored_partial_bars(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame:
+    """The last merged table and the partial bars of the batches after it, up to ``before_batch`` if given."""
+    parts = _stored(spark, f"{path}/bars", PARTIAL_BAR_SCHEMA)
+    if before_batch is not None:
+        parts = parts.where(F.col("batch_id") < before_batch)
+    merged_until = current_version(spark, f"{path}/merged")
+    if merged_until is None:
+        return parts.drop("batch_id")
+    later = parts.where(F.col("batch_id") >= int(merged_until)).drop("batch_id")
+    return read_replaced_table(spark, f"{path}/merged").unionByName(later)
+
+
+def compact_bars(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Store the bars of all batches before ``batch_id`` as one table; a repeated call changes nothing."""
+    version = f"{batch_id:020d}"
+    if current_version(spark, f"{path}/merged") != version:
+        replace_table(merge_partial_bars(stored_partial_bars(spark, path, batch_id)), f"{path}/merged", version)
 
 
 def start_bar_stream(stream: DataFrame, output_path: str, checkpoint_path: str,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Land the ticks and keep partial bars of each micro-batch's new ones under ``output_path``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            compact_bars(batch.sparkSession, output_path, batch_id)
         with new_ticks(batch, batch_id, output_path) as new:
             land_ticks(new, batch_id, output_path)
             partial_bars(new).write.mode("overwrite").parquet(f"{output_path}/bars/batch_id={batch_id}")
@@ -157,8 +184,8 @@ def start_bar_stream(stream: DataFrame, output_path: str, checkpoint_path: str,
 
 
 def read_stream_bars(spark: SparkSession, output_path: str) -> DataFrame:
-    """The bars table: every stored partial merged into one bar per (symbol, session)."""
-    return merge_partial_bars(_stored(spark, f"{output_path}/bars", PARTIAL_BAR_SCHEMA))
+    """The bars table: one bar per (symbol, session)."""
+    return merge_partial_bars(stored_partial_bars(spark, output_path)).select(*BAR_COLUMNS)
 
 
 def stream_daily_bars(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,11 +6,12 @@ import os
 import unicodedata
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import pad_code
 from marketframe.schemas import LISTINGS
-from marketframe.sources.sinks import append_snapshot, replace_table
+from marketframe.sources.sinks import append_snapshot, read_replaced_table, replace_table
 from marketframe.sources.tables import LISTING_CSV_COLUMNS, read_listing_csv, read_snapshot_history, read_table
 
 
@@ -61,4 +62,12 @@ def test_replace_table_with_empty_frame_empties_it(spark, scratch):
     path = os.path.join(scratch, "table")
     replace_table(spark.createDataFrame([("a", 1)], "k string, v int"), path)
     replace_table(spark.createDataFrame([], "k string, v int"), path)
-    assert spark.read.parquet(path).count() == 0
+    assert read_replaced_table(spark, path).count() == 0
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, scratch):
+    path = os.path.join(scratch, "table")
+    replace_table(spark.range(5), path)
+    with pytest.raises(Exception, match="broken row"):
+        replace_table(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("broken row"))).otherwise(F.col("id")).alias("id")), path)
+    assert sorted(r[0] for r in read_replaced_table(spark, path).collect()) == list(range(5))

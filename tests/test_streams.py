@@ -67,14 +67,33 @@ def test_stream_bars_restart_equals_batch_bars(spark, data_root, scratch):
     parts = _split_ticks(spark, tables_dir).cache()
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     _land(parts, landing, [4, 3])
-    ST.start_bar_stream(_stream(spark, landing), f"{out}/parts", f"{out}/checkpoint").awaitTermination()
+    def run():
+        ST.start_bar_stream(_stream(spark, landing), f"{out}/parts", f"{out}/checkpoint", compact_every=2).awaitTermination()
+
+    run()
     for late in ([2], [1]):
         _land(parts, landing, late)
         _land_again(parts, landing, 3, f"part3-copy{late[0]}")
-        ST.start_bar_stream(_stream(spark, landing), f"{out}/parts", f"{out}/checkpoint").awaitTermination()
+        run()
     got = Counter(tuple(r) for r in ST.read_stream_bars(spark, f"{out}/parts").collect())
     want = Counter(tuple(r) for r in levels.daily_bars_from_ticks(spark, tables_dir).collect())
     assert got == want
+    files = ST.stored_partial_bars(spark, f"{out}/parts").select(F.input_file_name().alias("f")).distinct().collect()
+    opened = {r["f"].split("/batch_id=")[1].split("/")[0] for r in files if "/batch_id=" in r["f"]}
+    assert opened <= {"4", "5"}  # six batches, the first four merged
+
+
+def test_bars_merged_again_after_a_failure_count_no_batch_twice(spark, scratch):
+    """Made-up ticks; batch 2 left partial bars behind when it failed, and runs again."""
+    for batch_id in (0, 1, 2):
+        ticks = spark.range(batch_id * 10, batch_id * 10 + 10).selectExpr(
+            "id seq", "'KRW-X' symbol", "'coin' venue", "date'2026-01-05' session", "timestamp_seconds(id) ts",
+            "cast(id as decimal(20,8)) price")
+        ST.partial_bars(ticks).write.parquet(f"{scratch}/bars/batch_id={batch_id}")
+    for batch_id in (1, 2, 2):
+        ST.compact_bars(spark, scratch, batch_id)
+        (bar,) = ST.read_stream_bars(spark, scratch).collect()
+        assert (bar["open"], bar["high"], bar["low"], bar["close"], bar["n_ticks"]) == (0, 29, 0, 29, 30)
 
 
 def test_stored_ticks_are_told_by_bitmaps_alone(spark, scratch):
