@@ -37,8 +37,9 @@ def parse_listing_files(files: DataFrame) -> DataFrame:
     # Without this setting Spark decodes Unicode and Latin text only.
     files.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
     lines = files.select("snapshot", F.split(F.decode("body", CP949), "\r?\n").alias("lines"))
-    rows = (lines.select("snapshot", csv_fields(F.get("lines", F.lit(0))).alias("header"),
-                         F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line"))
+    # The header is taken from the file first, or every line's row would carry the whole file.
+    rows = (lines.select("snapshot", csv_fields(F.get("lines", F.lit(0))).alias("header"), "lines")
+            .select("snapshot", "header", F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line"))
             .where(F.col("line") != "")
             .select("snapshot", "header", csv_fields(F.col("line")).alias("fields")))
 

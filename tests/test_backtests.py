@@ -44,6 +44,14 @@ def test_listing_file_fields(spark):
         ("1234567", "다", 1, 1, 1, 1, "KONEX")]
 
 
+def test_long_listing_file(spark):
+    # Made-up file, long enough that a copy of it beside each of its lines would not fit in memory.
+    lines = "".join(f"{i:06d},가,{i},2,3,4,KOSPI\r\n" for i in range(30_000))
+    body = ("종목코드,종목명,종가,시가총액,상장주식수,거래량,시장구분\r\n" + lines).encode("cp949")
+    rows = parse_listing_files(spark.createDataFrame([(1, "202601161600", body)], FILES))
+    assert rows.selectExpr("count(*)", "sum(price)", "count_if(int(code) = price)").first()[:] == (30_000, 449_985_000, 30_000)
+
+
 def test_growth_and_drawdown(spark):
     prices = [10, 12, 10, 5, 10, 15, 7]
     rows = [("0.5", "S", i, "sell" if i % 2 else "buy", Decimal(p)) for i, p in enumerate(prices)]
