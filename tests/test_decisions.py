@@ -291,3 +291,13 @@ def test_rows_to_replay_do_not_grow_with_watchers(spark):
     for watchers, shards in ((1, 1), (100, 1), (101, 2)):
         watchlist = spark.range(watchers).selectExpr("cast(id as string) account", "'X' symbol", "'kr' venue")
         assert D.add_shards(ticks, watchlist, 100).count() == 20 * shards
+
+
+def test_reduction_sorts_ticks_once(spark):
+    ticks = spark.createDataFrame([], "symbol string, venue string, session date, ts timestamp, seq long, price decimal(20,8), "
+                                      "phase string, target decimal(20,8), sum4 decimal(20,8)")
+    reports = spark.createDataFrame([], "symbol string, venue string, received_at timestamp")
+    plan = D.equity_candidates(ticks.repartition(2), reports.repartition(2))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") and D.equity_candidates(ticks, reports).count() == 0
+    orders = {line.split("windowspecdefinition(")[1].split("specifiedwindowframe")[0] for line in plan.splitlines() if "Window [" in line}
+    assert len(orders) == 1
