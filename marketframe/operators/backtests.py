@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import pad_code
@@ -54,51 +55,56 @@ def factor_targets(bars: DataFrame, factors: tuple[Decimal, ...]) -> DataFrame:
         for k in factors]).alias("targets"))
 
 
-def _per_factor(df: DataFrame, order: int, factor: str = "t.k") -> DataFrame:
-    """Events of one imaginary account for each range factor."""
-    df = df.withColumn("account", F.col(factor).cast("string")).withColumn("ord", F.lit(order))
-    return D.as_events(df, [c for c in df.columns if c in D.EVENT_COLUMNS])
+def _entries(factors: tuple[Decimal, ...], enters: Callable[[Column], Column]) -> Column:
+    """A digit for each factor: 1 if a tick ``enters`` by its target."""
+    return F.concat(*[F.when(enters(F.col("targets")[i]["target"]), "1").otherwise("0") for i in range(len(factors))])
 
 
-def equity_trades(ticks: DataFrame, targets: DataFrame) -> DataFrame:
+def _replayed(events: DataFrame, kind: str, factors: tuple[Decimal, ...]) -> DataFrame:
+    """Decisions of one imaginary account for each range factor, a unit at a time."""
+    return D.decide_each(events, kind, tuple(str(k) for k in factors), Decimal(1))
+
+
+def _events(df: DataFrame, order: int) -> DataFrame:
+    df = df.withColumn("ord", F.lit(order))
+    return D.as_events(df, [c for c in df.columns if c in D.EVENT_COLUMNS], "entries")
+
+
+def equity_trades(ticks: DataFrame, targets: DataFrame, factors: tuple[Decimal, ...]) -> DataFrame:
     """KR and US decisions for every factor, one share at a time.
 
     Ticks are reduced once, with the session's least target: a tick that
-    enters for any factor enters for that one too, and is kept. Only what is
-    left is repeated for each factor.
+    enters for any factor enters for that one too, and is kept.
     """
     no_reports = ticks.sparkSession.createDataFrame([], "symbol string, venue string, received_at timestamp")
     lowest = ticks.withColumn("target", F.array_min(F.col("targets.target")))
     kept = D.equity_candidates(lowest, no_reports).join(targets, ["symbol", "session"])
-    tested = kept.withColumn("t", F.explode("targets")).withColumn(
-        "entry", F.coalesce(F.col("entry") & (F.col("price") >= F.col("t.target")), F.lit(False)))
-    return D.decide_each(_per_factor(tested, D.TICK), "equity", Decimal(1))
+    tested = kept.withColumn("entries", _entries(factors, lambda target: F.col("entry") & (F.col("price") >= target)))
+    return _replayed(_events(tested, D.TICK), "equity", factors)
 
 
 def coin_trades(ticks: DataFrame, levels: DataFrame, factors: tuple[Decimal, ...]) -> DataFrame:
     """Coin decisions for every factor, one coin at a time.
 
     A tick that passes the same tests as the one before it changes no
-    position, unless it both enters and stops. Such ticks are dropped before
-    the rest is repeated for each factor. Every session ends flat.
+    position, unless it both enters and stops. Such ticks are dropped. Every
+    session ends flat.
     """
     price = F.col("price")
-    tests = F.transform("targets", lambda t: F.struct(t["k"].alias("k"), coin_entry(price, t["target"]).alias("entry")))
     flagged = (ticks.where((F.col("venue") == "coin") & F.col("eligible") & (F.col("phase") == "trading"))
-               .select("symbol", "venue", "session", "ts", "seq", "price", tests.alias("tests"),
+               .select("symbol", "venue", "session", "ts", "seq", "price",
+                       _entries(factors, lambda target: coin_entry(price, target)).alias("entries"),
                        coin_stop(price, F.col("stop")).alias("stop"))
-               .withColumn("_enters", F.exists("tests", lambda t: t["entry"]))
+               .withColumn("_enters", F.contains("entries", F.lit("1")))
                .where(F.col("_enters") | F.col("stop"))
                .withColumn("_piece", D.time_piece("ts", D.PIECE_MINUTES)))
-    passed = F.struct("tests", "stop")
+    passed = F.struct("entries", "stop")
     before = F.lag(passed).over(Window.partitionBy("symbol", "session", "_piece").orderBy("ts", "seq"))
     kept = flagged.withColumn("_before", before).where(
         F.col("_before").isNull() | (F.col("_before") != passed) | (F.col("_enters") & F.col("stop")))
-    entries = kept.withColumn("t", F.explode("tests")).withColumn("entry", F.col("t.entry"))
     ends = (D.coin_session_events(levels, ticks).where(F.col("ord") == D.LIQUIDATION)
-            .withColumn("seq", F.lit(-1)).withColumn("k", F.explode(F.array(*[F.lit(k).cast("decimal(2,1)") for k in factors]))))
-    events = _per_factor(entries, D.TICK).unionByName(_per_factor(ends, D.LIQUIDATION, "k"))
-    return D.decide_each(events, "coin", Decimal(1))
+            .withColumn("seq", F.lit(-1)).withColumn("entries", F.lit("0" * len(factors))))
+    return _replayed(_events(kept, D.TICK).unionByName(_events(ends, D.LIQUIDATION)), "coin", factors)
 
 
 def trade_results(decisions: DataFrame) -> DataFrame:
@@ -128,7 +134,7 @@ def breakout_backtest(ticks: DataFrame, bars: DataFrame, levels: DataFrame,
     targets = factor_targets(bars, factors)
     labelled = ticks.join(levels.drop("venue", "open", "target").join(targets, ["symbol", "session"]),
                           ["symbol", "session"], "left")
-    decisions = equity_trades(labelled, targets).unionByName(coin_trades(labelled, levels, factors))
+    decisions = equity_trades(labelled, targets, factors).unionByName(coin_trades(labelled, levels, factors))
     results = trade_results(decisions).withColumn("k", F.col("account").cast("decimal(2,1)")).drop("account")
     every = bars.select("symbol", "venue").distinct().withColumn(
         "k", F.explode(F.array(*[F.lit(k).cast("decimal(2,1)") for k in factors])))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, namedtuple
 from decimal import ROUND_DOWN, Decimal
 from types import SimpleNamespace
 
@@ -301,3 +301,25 @@ def test_reduction_sorts_ticks_once(spark):
     assert plan.count("Window [") and D.equity_candidates(ticks, reports).count() == 0
     orders = {line.split("windowspecdefinition(")[1].split("specifiedwindowframe")[0] for line in plan.splitlines() if "Window [" in line}
     assert len(orders) == 1
+
+
+def test_followers_decide_like_accounts_on_their_own():
+    draw = random.Random(5)
+    accounts = ("a", "b", "c")
+    event = namedtuple("Event", [*D.EVENT_COLUMNS, "entries"])
+    events = []
+    for i in range(3000):
+        trading = draw.random() < 0.9
+        entries = "".join(draw.choice("0001") for _ in accounts) if trading else "000"
+        events.append(event(None, "S", "kr", None, i, D.TICK, i, Decimal(draw.randint(90, 110)), trading, None, None,
+                            not trading and draw.random() < 0.3, None, None, None, None, entries))
+    followers = D.Followers("equity", accounts, Decimal(1))
+    got = [d for e in events for d in followers.apply(e)]
+    want = []
+    for n, account in enumerate(accounts):
+        position = D.Position(Decimal(1))
+        for e in events:
+            row = D.EventRow(e[:-1])
+            row.account, row.entry = account, e.entries[n] == "1"
+            want.append(D.equity_step(position, row))
+    assert len(got) > 100 and sorted(got, key=str) == sorted((d for d in want if d is not None), key=str)
