@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 from marketframe.operators import accounts as A
 from marketframe.operators import decisions as D
 from marketframe.operators import signals as S
+from marketframe.operators.bars import TRADE_COLUMNS, with_session
 from marketframe.plans.accounts import build_watchlist_positions
 from marketframe.plans.levels import build_levels
-from marketframe.plans.signals import TICK_LEVEL_COLUMNS, open_day_ticks
+from marketframe.plans.signals import TICK_LEVEL_COLUMNS
 from marketframe.session import new_output_dir, reuse, use_utc
 from marketframe.sources.sinks import write_journal
 from marketframe.sources.tables import read_table
 
+# Ticks per task of the decision jobs.
+TASK_TICKS = 1_000_000
+
 
 class DecisionInputs:
     """The inputs both decision jobs read, built once per job.
@@ -27,7 +31,10 @@ class DecisionInputs:
     Budgets, reported positions and levels are small (per answer, per
     answer and watched symbol, per symbol and session) and each is read
     several times, so they are materialized once in the checkpoint folder.
-    Ticks are labelled with their levels once and shared by every branch.
+
+    Ticks are the large input. Their repeated deliveries stay until only
+    candidates are left, levels are looked up without sorting the ticks, and
+    ``partitions`` grows with their number, so that a task's memory doesn't.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -36,24 +43,28 @@ class DecisionInputs:
         self.budgets = reuse(spark, A.equal_budget(A.balance_funds(responses), self.watchlist))
         self.reports = reuse(spark, build_watchlist_positions(spark, tables_dir))
         self.levels = reuse(spark, build_levels(spark, tables_dir))
-        labelled = S.session_clock(open_day_ticks(spark, tables_dir).drop("session"))
-        self.ticks = S.attach_levels(labelled, self.levels).select(*TICK_LEVEL_COLUMNS)
+        ticks = read_table(spark, tables_dir, "ticks").select(*TRADE_COLUMNS)
+        self.partitions = max(spark.sparkContext.defaultParallelism, -(-ticks.count() // TASK_TICKS))
+        self.clocked = S.session_clock(S.drop_holidays(with_session(ticks), read_table(spark, tables_dir, "holidays"))
+                                       .drop("session"))
+        self.ticks = S.attach_levels(self.clocked, self.levels.hint("shuffle_hash")).select(*TICK_LEVEL_COLUMNS)
 
 
 def build_equity_decisions(spark: SparkSession, tables_dir: str,
                            inputs: DecisionInputs | None = None) -> DataFrame:
     i = inputs or DecisionInputs(spark, tables_dir)
-    events = D.equity_events(D.equity_candidates(i.ticks, i.reports), i.reports, i.budgets, i.watchlist)
-    return D.decide(events, "equity")
+    candidates = D.equity_candidates(i.ticks, i.reports, partitions=i.partitions)
+    events = D.equity_events(candidates, i.reports, i.budgets, i.watchlist)
+    return D.decide(events, "equity", i.partitions)
 
 
 def build_coin_decisions(spark: SparkSession, tables_dir: str,
                          inputs: DecisionInputs | None = None) -> DataFrame:
     i = inputs or DecisionInputs(spark, tables_dir)
-    sessions = D.coin_session_events(i.levels, i.ticks)
-    events = D.coin_events(D.coin_candidates(i.ticks, i.reports), sessions, i.reports, i.budgets,
-                           i.watchlist)
-    return D.decide(events, "coin")
+    sessions = D.coin_session_events(i.levels, i.clocked)
+    candidates = D.coin_candidates(i.ticks, i.reports, partitions=i.partitions)
+    events = D.coin_events(candidates, sessions, i.reports, i.budgets, i.watchlist)
+    return D.decide(events, "coin", i.partitions)
 
 
 def equity_signals(spark: SparkSession, tables_dir: str) -> DataFrame:

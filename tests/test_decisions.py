@@ -323,3 +323,17 @@ def test_followers_decide_like_accounts_on_their_own():
             row.account, row.entry = account, e.entries[n] == "1"
             want.append(D.equity_step(position, row))
     assert len(got) > 100 and sorted(got, key=str) == sorted((d for d in want if d is not None), key=str)
+
+
+def test_repeated_deliveries_of_ticks_are_no_candidates_of_their_own(spark):
+    at = dt.datetime(2026, 3, 2, 1)
+    ticks = spark.createDataFrame(  # made up for the test
+        [(f"{venue}-1", venue, at.date(), at + dt.timedelta(minutes=m), m, Decimal(price), phase, Decimal(100), Decimal(400),
+          Decimal(103), True)
+         for venue in ("kr", "coin") for m, price, phase in ((1, 102, "trading"), (2, 99, "trading"), (3, 101, "trading"), (4, 98, "closing"))],
+        "symbol string, venue string, session date, ts timestamp, seq long, price decimal(20,8), phase string, "
+        "target decimal(38,10), sum4 decimal(20,8), stop decimal(20,8), eligible boolean")
+    reports = spark.createDataFrame([], "symbol string, venue string, received_at timestamp")
+    for candidates, seqs in ((D.equity_candidates, [1, 2, 3, 4]), (D.coin_candidates, [1, 2, 3])):
+        found = candidates(ticks.unionByName(ticks), reports, partitions=3)
+        assert sorted(r.seq for r in found.collect()) == seqs
