@@ -29,7 +29,7 @@ from marketframe.llm.words import Text, hashes, lower_ascii, mix, run_hashes, sh
 from marketframe.session import reuse
 
 CLASS_BITS = 18
-SKETCH = 4  # 64-bit words of the parity sketch
+SKETCH = 16  # 64-bit words of the parity sketch
 ROW_BITS = 56
 NO_ID = (1 << 63) - 1
 
@@ -221,10 +221,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     links = _verified(pairs, rows, single, size, percent)
     groups = reuse(spark, components(links))
 
-    apart = entries.where("many").select("key", "row").join(traits, "row").join(groups.withColumnRenamed("node", "row"), "row", "left").select(
-        "key", "row", "trait", F.coalesce("component", "row").alias("group"))
+    apart = entries.where("many").select("key", "row").join(groups.withColumnRenamed("node", "row"), "row", "left").select(
+        "key", "row", F.coalesce("component", "row").alias("group"))
     mixed = apart.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    apart = reuse(spark, apart.join(mixed.select("key"), "key", "left_semi"))
+    apart = reuse(spark, apart.join(mixed.select("key"), "key", "left_semi").join(traits, "row"))
     x, y = (apart.select("key", F.col("row").alias(r), F.col("trait").alias(t), F.col("group").alias(g))
             for r, t, g in (("a", "x", "group_a"), ("b", "y", "group_b")))
     pairs = x.join(y, "key").where((F.col("group_a") < F.col("group_b")) & _close(percent)).select("a", "b").distinct()

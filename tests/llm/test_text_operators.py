@@ -237,3 +237,18 @@ def test_texts_full_of_addresses_take_no_quadratic_time():
     text = " ".join(f"10.{i % 250}.{i % 99}.7" for i in range(100_000))
     base = personal.base_spans(text)
     assert len(base) == 100_000 and not personal._apart(text, base)
+
+
+def test_sketches_tell_similar_texts_from_those_with_three_quarters_in_common(spark):
+    fields = ["n", *(f"s{k}" for k in range(jaccard.SKETCH))]
+
+    def trait(shingles):
+        return (len(shingles), *jaccard._fold(jaccard._sketch(shingles), jaccard.SKETCH * 8).view(np.int64).tolist())
+
+    rows = []
+    for seed in range(50):
+        shingles = np.random.default_rng(seed).integers(0, 1 << 63, 460, np.uint64)
+        rows += [(shared, trait(shingles[:400]), trait(shingles[400 - shared:800 - shared])) for shared in (356, 340)]
+    of = "struct<" + ", ".join(f"{name}: long" for name in fields) + ">"
+    pairs = spark.createDataFrame(rows, f"shared int, x {of}, y {of}").where(jaccard._close(80))
+    assert [r.shared for r in pairs.collect()] == [356] * 50
