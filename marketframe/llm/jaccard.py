@@ -11,6 +11,9 @@ order decides only how many candidates there are, never which links are found.
 Candidates are verified on their whole sets. To avoid the pairs within large
 groups, each key first links its texts to one of them; only texts that are
 still in different components are then held against each other.
+
+Sketches are as many as texts, so they are joined by shuffles. Only short lists
+of texts are broadcast, to keep whole texts where they are.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ CLASS_BITS = 18
 SKETCH = 16  # 64-bit words of the parity sketch
 ROW_BITS = 56
 NO_ID = (1 << 63) - 1
+# What a text takes in a broadcast list, in values of 8 bytes, listed by its row number or by its id and digest.
+BY_ROW, BY_DIGEST = 6, 18
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -134,22 +139,27 @@ def _close(percent: int) -> Column:
 
 
 def _likely(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) that their whole sketches leave open."""
+    """Those of ``pairs`` (a, b) that their whole sketches leave open.
+
+    Only two texts that both have longer sketches than ``_close`` compares are looked at again.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for n, m, x, y in zip(*(batch.column(c).to_pylist() for c in ("n_a", "n_b", "of_a", "of_b")), strict=True):
+                if x is None or y is None:
+                    keep.append(True)
+                    continue
                 x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
                 size = min(len(x), len(y))
                 differ = int(np.bitwise_count(_fold(x, size) ^ _fold(y, size)).sum())
                 keep.append(differ * (100 + percent) <= (n + m) * (100 - percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    words = F.octet_length("sketch") / 8 + 2
-    marks = if_small(marks.select("row", "n", "sketch"), words)
-    x, y = (marks.select(F.col("row").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"of_{c}")) for c in "ab")
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "n_a", "n_b", "of_a", "of_b").mapInArrow(run, "a long, b long")
+    longer = marks.where(F.octet_length("sketch") > SKETCH * 8)
+    x, y = (longer.select(F.col("row").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"of_{c}")) for c in "ab")
+    return pairs.join(x, "a", "left").join(y, "b", "left").select("a", "b", "n_a", "n_b", "of_a", "of_b").mapInArrow(run, "a long, b long")
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, marks: DataFrame, size: int, percent: int) -> DataFrame:
@@ -164,7 +174,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, marks: DataFrame, size: int, pe
             own = [x.view(np.int64) for x in shingle_sets(batch.column("text"), size)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(own, pa.list_(pa.int64()))], ["row", "shingles"])
 
-    held = reuse(spark, rows.join(if_small(needed), ["id", "digest"]).select("row", "text").mapInArrow(
+    held = reuse(spark, rows.join(if_small(needed, F.lit(BY_DIGEST)), ["id", "digest"]).select("row", "text").mapInArrow(
         sets, "row long, shingles array<long>"))
     x, y = (held.select(F.col("row").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -205,8 +215,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     marks = reuse(spark, rows.mapInArrow(mark, "id long, digest string, n long, set binary, own long, keys array<long>, sketch binary, "
                                          + ", ".join(f"s{k} long" for k in range(SKETCH))).withColumn("row", F.monotonically_increasing_id()))
     classes = reuse(spark, marks.groupBy("set").agg(F.min("id").alias("least"), F.min("row").alias("row")))
-    single = marks.join(if_small(classes.select("row")), "row", "left_semi")
-    traits = if_small(single.select("row", F.struct("n", *(f"s{k}" for k in range(SKETCH))).alias("trait")), F.lit(2 + SKETCH))
+    single = marks.join(if_small(classes.select("row"), F.lit(BY_ROW)), "row", "left_semi")
+    traits = single.select("row", F.struct("n", *(f"s{k}" for k in range(SKETCH))).alias("trait"))
     # The text with the fewest rare shingles comes first, as the likely origin of its group.
     entries = single.select(F.explode("keys").alias("key"), (F.shiftleft("own", ROW_BITS) + F.col("row")).alias("entry"))
     origins = reuse(spark, entries.groupBy("key").agg(F.min("entry").alias("origin"), F.count(F.lit(1)).alias("texts"))

@@ -252,3 +252,14 @@ def test_sketches_tell_similar_texts_from_those_with_three_quarters_in_common(sp
     of = "struct<" + ", ".join(f"{name}: long" for name in fields) + ">"
     pairs = spark.createDataFrame(rows, f"shared int, x {of}, y {of}").where(jaccard._close(80))
     assert [r.shared for r in pairs.collect()] == [356] * 50
+
+
+def test_sketches_of_texts_are_not_broadcast(spark, monkeypatch):
+    words = [[f"{k}-{i}" for i in range(n)] for k, n in enumerate((1000, 1500, 60, 60))]
+    texts = [*words, words[0] + ["more"] * 60, words[1][:1450], words[2] + ["end"], words[0][:500] + words[1][:600]]
+    docs = spark.createDataFrame(rows_of([" ".join(t) for t in texts]), SCHEMA)
+    sent, if_small = [], jaccard.if_small
+    monkeypatch.setattr(jaccard, "if_small", lambda side, *more: sent.append(side.columns) or if_small(side, *more))
+    got = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs, 3, 90).collect()}
+    assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 0, 5: 1, 6: 2, 7: 7}
+    assert sent and not {"sketch", "trait"} & {c for columns in sent for c in columns}
