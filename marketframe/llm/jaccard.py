@@ -260,4 +260,4 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     gone = reuse(docs.sparkSession, near_duplicates(docs, size, percent, id_col, text_col).where(
         F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone_id"), "text_md5").distinct())
     text_md5 = F.md5(F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
-    return docs.join(if_small(gone), (docs[id_col] == F.col("gone_id")) & (text_md5 == F.col("text_md5")), "left_anti")
+    return docs.join(if_small(gone, F.lit(BY_DIGEST)), (docs[id_col] == F.col("gone_id")) & (text_md5 == F.col("text_md5")), "left_anti")

@@ -263,3 +263,10 @@ def test_sketches_of_texts_are_not_broadcast(spark, monkeypatch):
     got = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs, 3, 90).collect()}
     assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 0, 5: 1, 6: 2, 7: 7}
     assert sent and not {"sketch", "trait"} & {c for columns in sent for c in columns}
+
+
+def test_broadcast_lists_of_texts_are_measured_by_their_memory(docs, monkeypatch):
+    measured, if_small = [], jaccard.if_small
+    monkeypatch.setattr(jaccard, "if_small", lambda side, *values: measured.append(len(values) == 1) or if_small(side, *values))
+    assert 0 < jaccard.drop_near_duplicates(docs, 3, 80).count() < docs.count()
+    assert measured and all(measured)
