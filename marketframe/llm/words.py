@@ -7,6 +7,8 @@ hashes come from one running sum, so no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -118,12 +120,21 @@ def short_batches(spark: SparkSession) -> None:
         spark.conf.set(name, str(BATCH_ROWS))
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, as Python workers stay for later tasks, which may be of another kind."""
+    gc.collect()  # few but large objects don't start it by themselves
+    pa.default_memory_pool().release_unused()
+    if hasattr(ctypes.pythonapi, "malloc_trim"):  # else the C library isn't glibc, which keeps what lies below used memory
+        ctypes.pythonapi.malloc_trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece take about ``limit`` bytes.
 
     A longer text stands alone, so memory follows the longest text and not the
     number of rows in a batch.
     """
+    return_memory()
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -135,7 +146,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
                 at, total = row, 0
             total += size
         yield batch.slice(at)
-    pa.default_memory_pool().release_unused()  # the next task on this worker may be of another kind
+    return_memory()
 
 
 def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
